@@ -19,7 +19,7 @@ from tarmac.plans.flights import LABELLED_ROWS_SQL
 from tarmac.plans.inputs import clean_input, keyed_input, train_rows
 from tarmac.plans.reports import DELAYS_BY_AIRLINE_SQL, MONTHLY_SUMMARY_SQL
 from tarmac.sources import csv_files as C
-from tarmac.sources.layers import CLEAN, CURATED, layer_path, read_layer, read_table, scratch_root, write_layer, write_table
+from tarmac.sources.layers import CLEAN, CURATED, layer_path, read_layer, read_table, scratch_root, write_layer
 from tarmac.sources.publish import TOP_RISK_AIRLINES_SQL, publish_to_catalog, read_catalog_table
 from tarmac.sources.tables import read_csv_lines, table_path
 
@@ -139,15 +139,12 @@ PUBLISHED_TABLE_SCAN_SQL = MD.HOUR_RISK_SQL
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the valid raw CSV lines; invalid lines go to a quarantine folder."""
-    root = scratch_root(spark, "csv")
-    classified = C.classify_lines(read_csv_lines(spark, data_dir))
-    write_table(C.rejected_lines(classified), layer_path(root, "quarantine", "flight_csv_rejects"))
-    return C.valid_rows(classified)
+    """Typed rows of the valid raw CSV lines; invalid lines land in the quarantine partition."""
+    rows, _ = C.ingest_lines(read_csv_lines(spark, data_dir), layer_path(scratch_root(spark, "csv"), "raw", "flights_ingested"))
+    return rows
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw CSV lines failing validation, written to the quarantine folder and read back."""
-    path = layer_path(scratch_root(spark, "csv"), "quarantine", "flight_csv_rejects")
-    write_table(C.rejected_lines(C.classify_lines(read_csv_lines(spark, data_dir))), path)
-    return read_table(spark, path, S.CSV_LINES)
+    """Raw CSV lines failing validation, as written to the quarantine partition and read back."""
+    _, rejects = C.ingest_lines(read_csv_lines(spark, data_dir), layer_path(scratch_root(spark, "csv"), "raw", "flights_ingested"))
+    return rejects
