@@ -112,13 +112,16 @@ def random_split(df: DataFrame, weights: Sequence[float] = (0.7, 0.15, 0.15), se
     total = float(sum(weights))
     first = weights[0] / total
     second = first + weights[1] / total
-    u = F.rand(seed)
-    return df.withColumn(
+    # Draw once into a column: each occurrence of rand() in an expression is
+    # its own generator, so the split must read the drawn value.
+    drawn = df.withColumn("_u", F.rand(seed))
+    u = F.col("_u")
+    return drawn.withColumn(
         "split",
         F.when(u < F.lit(first), F.lit(SPLIT_NAMES[0]))
         .when(u < F.lit(second), F.lit(SPLIT_NAMES[1]))
         .otherwise(F.lit(SPLIT_NAMES[2])),
-    )
+    ).drop("_u")
 
 
 def stage_counts(raw: DataFrame, split_key: Sequence[str] = FLIGHT_KEY, seed: int = SPLIT_SEED) -> DataFrame:
@@ -132,8 +135,8 @@ def stage_counts(raw: DataFrame, split_key: Sequence[str] = FLIGHT_KEY, seed: in
         test = F.col(c).isNotNull()
         clean_cond = test if clean_cond is None else clean_cond & test
     bucket = hash_bucket(key_text(split_key), seed, 100)
-    split = split_of_bucket(bucket)
-    staged = raw.select(clean_cond.alias("is_clean"), F.when(clean_cond, split).alias("split"))
+    hashed = raw.select(clean_cond.alias("is_clean"), bucket.alias("bucket"))
+    staged = hashed.select("is_clean", F.when(F.col("is_clean"), split_of_bucket(F.col("bucket"))).alias("split"))
     totals = staged.agg(
         F.count(F.lit(1)).alias("raw"),
         F.count_if(F.col("is_clean")).alias("clean"),

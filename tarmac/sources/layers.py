@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 
 RAW, CLEAN, CURATED = "raw", "clean", "curated"
 
+# How CSV layers spell NULL; an empty field is the empty string.
+CSV_NULL = "\\N"
+
 
 def layer_path(root: str, layer: str, name: str) -> str:
     """Folder of table ``name`` in ``layer`` under ``root`` (any Hadoop URI)."""
@@ -34,12 +37,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     """
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        # Keep values as they are: no trimming, NULL distinct from "".
+        # Keep values as they are: no trimming, NULL written as a marker so
+        # it stays distinct from "".
         writer = (
             writer.option("header", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "")
+            .option("nullValue", CSV_NULL)
             .option("emptyValue", '""')
         )
     if partition_by:
@@ -57,8 +61,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
             reader.option("header", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "")
-            .option("emptyValue", "")
+            .option("nullValue", CSV_NULL)
             .option("inferSchema", schema is None)
         )
     return reader.load(path)
