@@ -10,17 +10,22 @@ aggregate rows do.
 from __future__ import annotations
 
 import bisect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import safe_ratio
+from tarmac.sources.layers import materialize
 
 N_CANDIDATES = 39
 REL_ERROR = 0.002
 
+# Value ranges used by exact order statistics; each wanted rank orders only
+# the values of its own range.
+DEFAULT_BUCKETS = 1024
+
 
 def predict(scored: DataFrame, threshold: float, score_col: str = "SCORE", name: str = "PREDICTED_DELAY") -> DataFrame:
     """Add ``name`` = 1 when the score is strictly above ``threshold`` (equal is 0)."""
@@ -50,36 +55,43 @@ def exact_candidates(scored: DataFrame, n: int = N_CANDIDATES, score_col: str =
 
     Equal scores are not merged. No rows give no candidates.
     """
-    total = scored.filter(F.col(score_col).isNotNull()).count()
-    ranks = [-(-(i * total) // (n + 1)) for i in range(1, n + 1)]
-    return values_at_ranks(scored, score_col, ranks if total else [], total)
+    return values_at_ranks(scored, score_col, lambda total: [-(-(i * total) // (n + 1)) for i in range(1, n + 1)])
+
 
+def values_at_ranks(
+    df: DataFrame, value_col: str, ranks_of: Callable[[int], Sequence[int]], buckets: int | None = None
+) -> DataFrame:
+    """Exact order statistics: ``(i, threshold)``, the value at each 1-based ascending rank.
 
-def values_at_ranks(df: DataFrame, value_col: str, ranks: Sequence[int], total: int, buckets: int | None = None) -> DataFrame:
-    """Exact order statistics: ``(i, threshold)`` with the value at each 1-based ascending rank.
+    ``ranks_of(total)`` gives the wanted ranks once the number of non-NULL
+    values is known. Distributed, with no global sort and no single-partition
+    window, in two passes over the input:
 
-    Distributed, with no global sort and no single-partition window:
+    1. approximate quantiles cut the value range into ``buckets`` ranges;
+    2. each distinct value is counted with its range (partial aggregation,
+       so a value held by a third of all rows is one row with a large
+       count) and the counts are written once to the shared work folder.
 
-    1. count each distinct value (partial aggregation, so one value held by
-       a third of all rows is just one row with a large count);
-    2. cut the value range into ``buckets`` ranges at approximate quantiles
-       and count rows per range (a few thousand numbers at most);
-    3. from the range offsets, find the range and in-range rank of every
-       requested rank;
-    4. only in those ranges, run a running count ordered by value, and pick
-       the value whose count span covers the in-range rank.
+    The range totals (a few thousand numbers at most) locate every wanted
+    rank's range and in-range rank; only those ranges are then ordered, with
+    a running count, to pick the value whose count span covers the rank.
     """
     spark = df.sparkSession
-    if not ranks or total <= 0:
-        return spark.createDataFrame([], "i int, threshold double")
-    if buckets is None:
-        buckets = int(min(65536, max(64, total // 1_000_000)))
+    empty = spark.createDataFrame([], "i int, threshold double")
     values = df.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    if buckets is None:
+        buckets = DEFAULT_BUCKETS
     probs = [j / buckets for j in range(1, buckets)]
     edges = sorted(set(values.approxQuantile("v", probs, 1.0 / (4 * buckets))))
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    bucketed = _bucket_of(counts, "v", "b", edges)
-    sizes = sorted((int(r["b"]), int(r["n_b"])) for r in bucketed.groupBy("b").agg(F.sum("c").alias("n_b")).collect())
+    if not edges and values.isEmpty():
+        return empty
+    counts = _bucket_of(values, "v", "b", edges).groupBy("b", "v").agg(F.count(F.lit(1)).alias("c"))
+    counts = materialize(counts, "value-counts")
+    sizes = sorted((int(r["b"]), int(r["n_b"])) for r in counts.groupBy("b").agg(F.sum("c").alias("n_b")).collect())
+    total = sum(size for _, size in sizes)
+    ranks = list(ranks_of(total)) if total else []
+    if not ranks:
+        return empty
     starts, acc = [], 0
     for _, size in sizes:
         starts.append(acc)
@@ -87,10 +99,9 @@ def values_at_ranks(df: DataFrame, value_col: str, ranks: Sequence[int], total:
     targets = []
     for i, r in enumerate(ranks, start=1):
         pos = bisect.bisect_left(starts, r) - 1
-        b, _ = sizes[pos]
-        targets.append((i, b, int(r - starts[pos])))
+        targets.append((i, sizes[pos][0], int(r - starts[pos])))
     wanted = spark.createDataFrame(targets, "i int, b int, local long")
-    inside = bucketed.join(F.broadcast(wanted.select("b").distinct()), "b", "left_semi")
+    inside = counts.join(F.broadcast(wanted.select("b").distinct()), "b", "left_semi")
     w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = inside.withColumn("hi", F.sum("c").over(w)).withColumn("lo", F.col("hi") - F.col("c"))
     hit = spans.join(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import round_half_away
 from tarmac.operators.reports import RISK_PROFILES, grouping_id_of
-from tarmac.sources.layers import shared_dir
+from tarmac.sources.layers import materialize
 
 # The classifier's twelve features in the order their weights are summed,
 # each with the key columns that define its groups.
@@ -142,14 +142,13 @@ def fit(
 ) -> LogOddsModel:
     """Fit the prior and the weight tables of ``features`` on ``train``.
 
-    The group statistics are checkpointed (a reliable copy in the shared
-    checkpoint folder), so scoring and the risk profiles reuse them without
-    rescanning train rows, and a lost executor does not trigger a refit.
+    The group statistics are written once to the shared work folder, so
+    scoring and the risk profiles reuse them without rescanning train rows,
+    and a lost executor does not trigger a refit.
     """
     feats = {name: tuple(cols) for name, cols in features.items()}
     keys = _grouping_keys(feats)
-    shared_dir(train.sparkSession)
-    stats = group_stats(train, feats, label).checkpoint(eager=True)
+    stats = materialize(group_stats(train, feats, label), "fit-stats")
     all_gid = (1 << len(keys)) - 1
     top = stats.filter(F.col("gid") == F.lit(all_gid)).select("rows", "delayed").first()
     pr = prior_from_counts(int(top["rows"]) if top else 0, int(top["delayed"] or 0) if top else 0)
@@ -168,9 +167,10 @@ def fit(
             F.col("rows"),
             smoothed_log_odds(F.col("rows"), F.col("delayed"), pr.p, strength).alias("weight"),
         )
-        .checkpoint(eager=True)
     )
-    sizes = {r["feature"]: int(r["n"]) for r in weights.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counted = stats.groupBy("gid").agg(F.count(F.lit(1)).alias("n")).collect()
+    by_gid = {int(r["gid"]): int(r["n"]) for r in counted}
+    sizes = {name: by_gid.get(g, 0) for name, g in gids.items()}
     return LogOddsModel(pr, feats, stats, weights.drop("rows"), sizes)
 
 
@@ -214,9 +214,8 @@ PROFILE_SETS: dict[str, tuple[str, ...]] = {prefix: cols for cols, prefix in RIS
 
 
 def profiles_of(train: DataFrame, label: str = "IS_DELAYED") -> dict[str, DataFrame]:
-    """The four risk profiles of ``train`` from one grouping-sets scan, checkpointed once."""
-    shared_dir(train.sparkSession)
-    stats = group_stats(train, PROFILE_SETS, label).checkpoint(eager=True)
+    """The four risk profiles of ``train`` from one grouping-sets scan, written once."""
+    stats = materialize(group_stats(train, PROFILE_SETS, label), "profile-stats")
     return profiles_from_stats(stats, PROFILE_SETS)
 
 

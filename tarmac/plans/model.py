@@ -16,7 +16,7 @@ from tarmac.plans.flights import KEYED_ROWS_SQL
 from tarmac.plans.inputs import keyed_input, keyed_model, train_rows
 from tarmac.plans.sqltext import mean2, rate2
 from tarmac.schema import FLIGHT_KEY
-from tarmac.sources.layers import CURATED, read_layer, scratch_root, write_layer
+from tarmac.sources.layers import CURATED, materialize, read_layer, scratch_root, write_layer
 
 # ---------------------------------------------------------------- risk profiles
 
@@ -253,9 +253,8 @@ def _scored_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
 
 
 def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SCORE and IS_DELAYED of validation rows, checkpointed: the tuning steps read them several times."""
-    scored = _scored_split(spark, data_dir, "validation").select("SCORE", "IS_DELAYED")
-    return scored.checkpoint(eager=True)
+    """SCORE and IS_DELAYED of validation rows, written once: the tuning steps read them several times."""
+    return materialize(_scored_split(spark, data_dir, "validation").select("SCORE", "IS_DELAYED"), "validation-scores")
 
 
 def candidate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,7 +340,7 @@ SELECT i, threshold, balanced_accuracy FROM (
 def _predicted_test(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed, model = keyed_model(spark, data_dir)
     val = M.score(keyed.filter(F.col("split") == F.lit("validation")), model).select("SCORE", "IS_DELAYED")
-    val = val.checkpoint(eager=True)
+    val = materialize(val, "validation-scores")
     threshold = E.chosen_threshold(E.best_threshold(E.validation_metrics(E.threshold_sweep(val, E.exact_candidates(val)))))
     test = M.score(keyed.filter(F.col("split") == F.lit("test")), model)
     return E.predict(test, threshold)

@@ -106,3 +106,16 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_root(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared work folder for one run's outputs."""
     return f"{shared_dir(spark)}/tarmac/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared work folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the input only once,
+    stores it column-wise, and the copy survives the loss of any executor.
+    Meant for small results that later steps read several times.
+    """
+    spark = df.sparkSession
+    path = scratch_root(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

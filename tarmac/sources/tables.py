@@ -12,10 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac import schema as S
 
 
+# Inputs smaller than this are spread over all cores after the scan; larger
+# inputs already arrive in many splits and are left alone.
+SPREAD_BELOW_BYTES = 512 * 1024 * 1024
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small scan over every core.
+
+    A small file often holds a single row group, which Parquet cannot split,
+    so one task would do all the per-row work (hashing, parsing, scoring).
+    Below ``SPREAD_BELOW_BYTES`` the rows are dealt round-robin to one
+    partition per core; filters and column pruning still reach the scan
+    first. Large inputs are returned unchanged.
+    """
+    spark = df.sparkSession
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    cores = spark.sparkContext.defaultParallelism
+    if int(str(size)) < SPREAD_BELOW_BYTES and cores > 1:
+        return df.repartition(cores)
+    return df
+
+
 def read_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw flights, one row per flight leg as delivered."""
     return spark.read.schema(S.FLIGHT_RECORDS).parquet(table_path(data_dir, "flight_records"))
@@ -28,4 +50,4 @@ def read_flight_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV flight files held as text lines (FILE_NAME, LINE_NO, LINE)."""
-    return spark.read.schema(S.CSV_LINES).parquet(table_path(data_dir, "flight_csv_lines"))
+    return spread(spark.read.schema(S.CSV_LINES).parquet(table_path(data_dir, "flight_csv_lines")))
