@@ -27,8 +27,8 @@ from tarmac.operators import model as M
 from tarmac.operators.monthly import monthly_summary, write_by_month
 from tarmac.operators.prepare import add_features, assign_split, clean_flights, random_split
 from tarmac.operators.reports import RISK_PROFILES, delay_report_groups, ordered_profile, split_delay_reports
-from tarmac.sources.layers import CLEAN, CURATED, layer_path, read_layer, read_table, write_layer
-from tarmac.sources.publish import TOP_RISK_AIRLINES_SQL, publish_to_catalog, read_catalog_table
+from tarmac.sources.layers import CLEAN, CURATED, layer_path, materialize, read_layer, read_table, write_layer
+from tarmac.sources.publish import TOP_RISK_AIRLINES_SQL, TOP_RISK_HOURS_SQL, publish_to_catalog, read_catalog_table
 
 log = logging.getLogger(__name__)
 
@@ -148,35 +148,28 @@ def run_model(
     """Model job: fit on train, tune on validation, evaluate on test, replace curated outputs.
 
     Writes the four risk profiles, ``predictions`` (test rows) and
-    ``model_metrics`` (one row) to the curated layer. The random split draws
-    its numbers once into a persisted, narrow copy of the model input, so
-    train, validation and test stay disjoint across the job's scans.
+    ``model_metrics`` (one row) to the curated layer. The clean layer is
+    scanned three times (fit, validation, test) and never copied: the keyed
+    split is a hash of each row, and the random split's seeded draw is the
+    same on every scan of the same files, so the three sets stay disjoint.
+    Validation scores, read several times while tuning, are written once.
     """
     clean = read_layer(spark, root, CLEAN, CLEAN_TABLE, S.CLEAN_FLIGHTS, fmt)
     needed = list(dict.fromkeys([*M.KEY_COLUMNS, "DISTANCE", "DEP_DELAY", "IS_DELAYED", "split"]))
     data = model_input(clean, split, seed).select(*needed)
-    if split == "random":
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = M.fit(data.filter(F.col("split") == "train"))
-        paths = {}
-        for name, profile in M.risk_profiles(model).items():
-            paths[name] = write_layer(ordered_profile(profile, name).coalesce(1), root, CURATED, name, fmt)
-
-        val = M.score(data.filter(F.col("split") == "validation"), model).select("SCORE", "IS_DELAYED")
-        val = val.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            best = tune(val, exact_candidates).first()
-        finally:
-            val.unpersist()
-        threshold, val_bal = float(best["threshold"]), float(best["balanced_accuracy"])
-
-        test = M.score(data.filter(F.col("split") == "test"), model)
-        predicted = E.predict(test, threshold).select(*PREDICTION_COLUMNS)
-        paths[PREDICTIONS] = write_layer(predicted, root, CURATED, PREDICTIONS, fmt)
-    finally:
-        if split == "random":
-            data.unpersist()
+
+    model = M.fit(data.filter(F.col("split") == "train"))
+    paths = {}
+    for name, profile in M.risk_profiles(model).items():
+        paths[name] = write_layer(ordered_profile(profile, name).coalesce(1), root, CURATED, name, fmt)
+
+    val = M.score(data.filter(F.col("split") == "validation"), model).select("SCORE", "IS_DELAYED")
+    best = tune(materialize(val, "validation-scores"), exact_candidates).first()
+    threshold, val_bal = float(best["threshold"]), float(best["balanced_accuracy"])
+
+    test = M.score(data.filter(F.col("split") == "test"), model)
+    predicted = E.predict(test, threshold).select(*PREDICTION_COLUMNS)
+    paths[PREDICTIONS] = write_layer(predicted, root, CURATED, PREDICTIONS, fmt)
     preds = read_layer(spark, root, CURATED, PREDICTIONS, fmt=fmt)
     evaluation = evaluation_row(preds, threshold, val_bal)
     paths[MODEL_METRICS] = write_layer(evaluation.coalesce(1), root, CURATED, MODEL_METRICS, fmt)
@@ -196,6 +189,11 @@ def run_publish(spark: SparkSession, root: str, location_root: str, fmt: str = "
     return spark.sql(TOP_RISK_AIRLINES_SQL.format(table="airline_risk_profile"))
 
 
+def published_top_hours(spark: SparkSession, table: str = "hour_risk_profile") -> DataFrame:
+    """The ten departure hours with the highest delay rate, queried from the published hour profile."""
+    return spark.sql(TOP_RISK_HOURS_SQL.format(table=table))
+
+
 def published(spark: SparkSession, name: str) -> DataFrame:
     """A published table, read back whole."""
     return read_catalog_table(spark, name)

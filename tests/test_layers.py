@@ -79,3 +79,18 @@ def test_model_job_random_split(spark, sf01, workdir):
     for name in ("airline_risk_profile", "route_risk_profile", "hour_risk_profile", "month_risk_profile", J.MODEL_METRICS):
         assert read_layer(spark, workdir, CURATED, name).count() > 0
     assert run.evaluation["total"] == n_test
+
+
+def test_publish_profiles_and_query_them(spark, sf001, workdir):
+    clean = clean_flights(read_flight_records(spark, sf001))
+    write_layer(clean, workdir, CLEAN, J.CLEAN_TABLE)
+    J.run_model(spark, workdir, split="keyed", exact_candidates=True)
+    top = J.run_publish(spark, workdir, f"{workdir}/published").collect()
+    airlines = read_layer(spark, workdir, CURATED, "airline_risk_profile").collect()
+    want = sorted(airlines, key=lambda r: (-r["airline_delay_rate"], r["AIRLINE_CODE"]))[:10]
+    assert [tuple(r) for r in top] == [tuple(r) for r in want]
+    hours = J.published(spark, "hour_risk_profile").collect()
+    assert len(hours) == read_layer(spark, workdir, CURATED, "hour_risk_profile").count()
+    top_hours = J.published_top_hours(spark).collect()
+    want_hours = sorted(hours, key=lambda r: (-r["hour_delay_rate"], r["DEP_HOUR"] if r["DEP_HOUR"] is not None else -1))[:10]
+    assert [tuple(r) for r in top_hours] == [tuple(r) for r in want_hours]
