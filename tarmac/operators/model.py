@@ -230,15 +230,19 @@ def attach_weights(df: DataFrame, model: LogOddsModel, max_broadcast_rows: int =
     from the lookup side before the join.
     """
     out = df
-    prior_lo = F.lit(model.prior.prior_lo)
     for name, keys in model.features.items():
         table = model.table(name)
         for k in keys:
             table = table.filter(F.col(k).isNotNull())
         if model.sizes.get(name, 0) <= max_broadcast_rows:
             table = F.broadcast(table)
-        out = out.join(table, list(keys), "left").withColumn(f"lo_{name}", F.coalesce(F.col(f"lo_{name}"), prior_lo))
-    return out
+        out = out.join(table, list(keys), "left")
+    prior_lo = F.lit(model.prior.prior_lo)
+    looked_up = {f"lo_{name}" for name in model.features}
+    return out.select(
+        *[c for c in out.columns if c not in looked_up],
+        *[F.coalesce(F.col(f"lo_{name}"), prior_lo).alias(f"lo_{name}") for name in model.features],
+    )
 
 
 def score_column(model: LogOddsModel) -> Column:

@@ -40,7 +40,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw flights, one row per flight leg as delivered."""
-    return spark.read.schema(S.FLIGHT_RECORDS).parquet(table_path(data_dir, "flight_records"))
+    return spread(spark.read.schema(S.FLIGHT_RECORDS).parquet(table_path(data_dir, "flight_records")))
 
 
 def read_flight_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
