@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import mean2, rate_pct
+from tarmac.functions.columns import DELAY_CAUSES, mean2, rate_pct
 
 
 def delays_by_airline(clean: DataFrame) -> DataFrame:
@@ -170,3 +170,49 @@ def ordered_profile(profile: DataFrame, name: str) -> DataFrame:
     if prefix in ("airline", "route"):
         return profile.orderBy(F.desc(f"{prefix}_delay_rate"), *[F.asc(k) for k in keys])
     return profile.orderBy(*[F.asc_nulls_first(k) for k in keys])
+
+
+def delay_minutes_by_cause(clean: DataFrame, causes: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """Per cause column: flights with minutes attributed to it, total and mean minutes, share of all minutes.
+
+    Unlike ``DELAY_CAUSE`` (the first positive cause only), this counts every
+    cause column of every flight. One global aggregate of five sums, then an
+    unpivot to one row per cause: no shuffle of flight rows.
+    """
+    rules = causes or DELAY_CAUSES
+    aggs = []
+    for column, label in rules:
+        positive = F.col(column) > F.lit(0)
+        key = label.replace(" ", "_")
+        aggs += [
+            F.count_if(positive).alias(f"n_{key}"),
+            F.coalesce(F.sum(F.when(positive, F.col(column))), F.lit(0.0)).alias(f"m_{key}"),
+        ]
+    totals = clean.agg(*aggs)
+    stacked = ", ".join(f"'{label}', n_{label.replace(' ', '_')}, m_{label.replace(' ', '_')}" for _, label in rules)
+    rows = totals.selectExpr(f"stack({len(rules)}, {stacked}) AS (cause, flights, minutes)")
+    all_minutes = F.sum("minutes").over(Window.partitionBy(F.lit(0)))
+    return (
+        rows.select(
+            "cause",
+            F.col("flights").cast("bigint").alias("flights"),
+            F.col("minutes").cast("double").alias("minutes"),
+            F.when(F.col("flights") > 0, F.round(F.col("minutes") / F.col("flights"), 2)).alias("avg_minutes"),
+            F.when(all_minutes > 0, F.round(F.col("minutes") / all_minutes * F.lit(100.0), 2)).alias("share_pct"),
+        )
+        .orderBy(F.desc("minutes"), F.asc("cause"))
+    )
+
+
+def airline_month_delays(clean: DataFrame, date_col: str = "FL_DATE") -> DataFrame:
+    """Per airline and month of year: mean departure delay, flights and percent delayed (seasonality by carrier)."""
+    return (
+        clean.filter(F.col(date_col).isNotNull())
+        .groupBy("AIRLINE_CODE", F.month(date_col).alias("month"))
+        .agg(
+            mean2("DEP_DELAY").alias("avg_delay_min"),
+            F.count(F.lit(1)).alias("total_flights"),
+            rate_pct("IS_DELAYED").alias("delay_rate"),
+        )
+        .orderBy("AIRLINE_CODE", "month")
+    )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.functions.columns import DELAY_CAUSES
 from tarmac.operators import monthly as MO
 from tarmac.operators import reports as R
 from tarmac.plans.flights import LABELLED_ROWS_SQL
 from tarmac.plans.inputs import clean_input
-from tarmac.plans.sqltext import mean2
+from tarmac.plans.sqltext import mean2, rate2
 
 # Month of year checked by the month-slice query.
 SLICE_MONTH = 7
@@ -91,3 +92,40 @@ def month_slice(spark: SparkSession, data_dir: str, m: int = SLICE_MONTH) -> Dat
 MONTH_SLICE_SQL = f"""
 SELECT * FROM ({LABELLED_ROWS_SQL}) WHERE month(FL_DATE) = {SLICE_MONTH}
 """
+
+
+def delay_minutes_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cause column over clean flights: flights with minutes, total and mean minutes, share of minutes."""
+    return R.delay_minutes_by_cause(clean_input(spark, data_dir))
+
+
+def _cause_minutes_sql() -> str:
+    parts = []
+    for column, label in DELAY_CAUSES:
+        parts.append(
+            f"SELECT '{label}' AS cause, CAST(count(*) FILTER (WHERE {column} > 0) AS BIGINT) AS flights, "
+            f"CAST(coalesce(sum({column}) FILTER (WHERE {column} > 0), 0) AS DOUBLE) AS minutes "
+            f"FROM ({LABELLED_ROWS_SQL})"
+        )
+    union = " UNION ALL ".join(parts)
+    return f"""
+SELECT cause, flights, minutes,
+  CASE WHEN flights > 0 THEN round(minutes / flights, 2) END AS avg_minutes,
+  CASE WHEN sum(minutes) OVER () > 0 THEN round(minutes / sum(minutes) OVER () * 100, 2) END AS share_pct
+FROM ({union}) ORDER BY minutes DESC, cause
+"""
+
+
+DELAY_MINUTES_BY_CAUSE_SQL = _cause_minutes_sql()
+
+
+def airline_month_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airline and month of year: mean departure delay, flights and percent delayed."""
+    return R.airline_month_delays(clean_input(spark, data_dir))
+
+
+AIRLINE_MONTH_DELAYS_SQL = f"""
+SELECT AIRLINE_CODE, CAST(month(FL_DATE) AS INTEGER) AS month, {mean2("DEP_DELAY")} AS avg_delay_min,
+       CAST(count(*) AS BIGINT) AS total_flights, {rate2("IS_DELAYED")} AS delay_rate
+FROM ({LABELLED_ROWS_SQL}) WHERE FL_DATE IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""
