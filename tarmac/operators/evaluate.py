@@ -21,6 +21,7 @@ from tarmac.sources.layers import materialize
 
 N_CANDIDATES = 39
 REL_ERROR = 0.002
+SKETCH_MARGIN = 20
 
 # Value ranges used by exact order statistics; each wanted rank orders only
 # the values of its own range.
@@ -39,11 +40,13 @@ def approx_candidates(
 
     ``percentile_approx`` merges per-partition sketches, so the work is one
     distributed pass; each value is an observed score whose rank is within
-    ``rel_error * rows`` of the exact one. Equal values stay separate rows;
-    no rows give no candidates.
+    ``rel_error * rows`` of ``ceil(i * rows / (n + 1))``. The sketch is kept
+    ``SKETCH_MARGIN`` times finer than ``rel_error``: at exactly
+    ``rel_error`` its own rank convention can land one rank outside the
+    bound. Equal values stay separate rows; no rows give no candidates.
     """
     probs = [i / (n + 1) for i in range(1, n + 1)]
-    accuracy = max(1, int(round(1.0 / rel_error)))
+    accuracy = max(1, int(round(SKETCH_MARGIN / rel_error)))
     q = scored.agg(F.percentile_approx(F.col(score_col), probs, accuracy).alias("q"))
     return q.select(F.posexplode("q").alias("pos", "threshold")).select(
         (F.col("pos") + F.lit(1)).cast("int").alias("i"), F.col("threshold").cast("double")

@@ -118,4 +118,4 @@ def test_approx_candidates_within_rank_error(spark):
     assert got == sorted(got)
     for i, t in enumerate(got, start=1):
         rank = int(np.searchsorted(ordered, t, side="right"))
-        assert abs(rank - math.ceil(i * n / 40)) <= 0.002 * n + 1
+        assert abs(rank - math.ceil(i * n / 40)) <= 0.002 * n

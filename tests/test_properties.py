@@ -86,3 +86,19 @@ def test_fit_scans_train_once(spark, sf001):
 def test_clean_filter_reaches_the_scan(spark, sf001):
     plan = FL.clean_filter(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(DEP_DELAY), IsNotNull(ARR_DELAY)" in plan
+
+
+def test_approx_candidates_within_rank_bound_on_real_scores(spark, sf001, sf01):
+    import bisect
+    import math
+
+    for data_dir in (sf001, sf01):
+        scores = sorted(r[0] for r in MD.validation_scores(spark, data_dir).collect())
+        n = len(scores)
+        for r in MD.candidate_thresholds(spark, data_dir).collect():
+            target = math.ceil(r["i"] * n / 40)
+            first = bisect.bisect_left(scores, r["threshold"]) + 1
+            last = bisect.bisect_right(scores, r["threshold"])
+            assert last >= first, "a candidate is an observed score"
+            gap = 0 if first <= target <= last else min(abs(first - target), abs(last - target))
+            assert gap <= 0.002 * n
