@@ -150,7 +150,12 @@ def fit(
     keys = _grouping_keys(feats)
     stats = materialize(group_stats(train, feats, label), "fit-stats")
     all_gid = (1 << len(keys)) - 1
-    top = stats.filter(F.col("gid") == F.lit(all_gid)).select("rows", "delayed").first()
+    # One small job: the global row (the prior) and the size of every weight table.
+    per_set = stats.groupBy("gid").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("rows").alias("rows"), F.sum("delayed").alias("delayed")
+    ).collect()
+    by_gid = {int(r["gid"]): r for r in per_set}
+    top = by_gid.get(all_gid)
     pr = prior_from_counts(int(top["rows"]) if top else 0, int(top["delayed"] or 0) if top else 0)
 
     gids = {name: grouping_id_of(keys, cols) for name, cols in feats.items()}
@@ -168,9 +173,7 @@ def fit(
             smoothed_log_odds(F.col("rows"), F.col("delayed"), pr.p, strength).alias("weight"),
         )
     )
-    counted = stats.groupBy("gid").agg(F.count(F.lit(1)).alias("n")).collect()
-    by_gid = {int(r["gid"]): int(r["n"]) for r in counted}
-    sizes = {name: by_gid.get(g, 0) for name, g in gids.items()}
+    sizes = {name: int(by_gid[g]["groups"]) if g in by_gid else 0 for name, g in gids.items()}
     return LogOddsModel(pr, feats, stats, weights.drop("rows"), sizes)
 
 

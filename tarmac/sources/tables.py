@@ -12,11 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac import schema as S
 
 
-# Inputs smaller than this are spread over all cores after the scan; larger
-# inputs already arrive in many splits and are left alone.
-SPREAD_BELOW_BYTES = 512 * 1024 * 1024
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -26,14 +21,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small file often holds a single row group, which Parquet cannot split,
     so one task would do all the per-row work (hashing, parsing, scoring).
-    Below ``SPREAD_BELOW_BYTES`` the rows are dealt round-robin to one
-    partition per core; filters and column pruning still reach the scan
-    first. Large inputs are returned unchanged.
+    When the scan has fewer splits than the cluster has cores, the rows are
+    dealt round-robin to one partition per core; filters and column pruning
+    still reach the scan first. Large inputs, which arrive in many more
+    splits than there are cores, are returned unchanged.
     """
-    spark = df.sparkSession
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    cores = spark.sparkContext.defaultParallelism
-    if int(str(size)) < SPREAD_BELOW_BYTES and cores > 1:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if cores > 1 and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
