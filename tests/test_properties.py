@@ -102,3 +102,37 @@ def test_approx_candidates_within_rank_bound_on_real_scores(spark, sf001, sf01):
             assert last >= first, "a candidate is an observed score"
             gap = 0 if first <= target <= last else min(abs(first - target), abs(last - target))
             assert gap <= 0.002 * n
+
+
+def test_scoring_broadcasts_under_the_limit_and_shuffles_beyond(spark, sf001):
+    keyed = keyed_input(spark, sf001)
+    model = M.fit(train_rows(keyed))
+    small = M.score(keyed, model)
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 12 and "SortMergeJoin" not in plan
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = M.score(keyed, model, max_broadcast_rows=0)
+        plan = large._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        assert sorted(map(tuple, large.collect()), key=str) == sorted(map(tuple, small.collect()), key=str)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_hot_airport_changes_nothing(spark, sf001):
+    # Made-up skew: a third of the rows are moved to one origin airport.
+    keyed = keyed_input(spark, sf001).withColumn(
+        "ORIGIN", F.when(F.col("bucket") % 3 == 0, F.lit("HUB")).otherwise(F.col("ORIGIN"))
+    )
+    model = M.fit(train_rows(keyed))
+    stats = M.weights_long(model).filter(F.col("feature") == "origin")
+    hub = stats.filter(F.col("ORIGIN") == "HUB").count()
+    assert hub == 1
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = M.score(keyed, model, max_broadcast_rows=0).select("SCORE").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    broadcast = M.score(keyed, model).select("SCORE").collect()
+    assert sorted(r[0] for r in shuffled) == sorted(r[0] for r in broadcast)
