@@ -29,6 +29,7 @@ from tarmac.operators.prepare import add_features, assign_split, clean_flights,
 from tarmac.operators.reports import RISK_PROFILES, delay_report_groups, ordered_profile, split_delay_reports
 from tarmac.sources.layers import CLEAN, CURATED, layer_path, materialize, read_layer, read_table, write_layer
 from tarmac.sources.publish import TOP_RISK_AIRLINES_SQL, TOP_RISK_HOURS_SQL, publish_to_catalog, read_catalog_table
+from tarmac.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +72,7 @@ def run_reports(spark: SparkSession, raw_path: str, root: str, raw_format: str =
     """
     raw = read_table(spark, raw_path, S.FLIGHT_RECORDS, raw_format)
     raw_rows = raw.count()
-    clean_path = write_layer(clean_flights(raw), root, CLEAN, CLEAN_TABLE, fmt)
+    clean_path = write_layer(clean_flights(spread(raw)), root, CLEAN, CLEAN_TABLE, fmt)
     clean = read_layer(spark, root, CLEAN, CLEAN_TABLE, S.CLEAN_FLIGHTS, fmt)
     groups = delay_report_groups(clean).persist(StorageLevel.MEMORY_AND_DISK)
     try:
