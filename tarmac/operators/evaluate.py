@@ -24,8 +24,11 @@ REL_ERROR = 0.002
 SKETCH_MARGIN = 20
 
 # Value ranges used by exact order statistics; each wanted rank orders only
-# the values of its own range.
-DEFAULT_BUCKETS = 1024
+# the values of its own range. The count grows with the rows so that a range
+# holds about ROWS_PER_BUCKET values at most, within these bounds.
+MIN_BUCKETS = 1024
+MAX_BUCKETS = 65536
+ROWS_PER_BUCKET = 1_000_000
 
 
 def predict(scored: DataFrame, threshold: float, score_col: str = "SCORE", name: str = "PREDICTED_DELAY") -> DataFrame:
@@ -68,14 +71,16 @@ def values_at_ranks(
 
     ``ranks_of(total)`` gives the wanted ranks once the number of non-NULL
     values is known. Distributed, with no global sort and no single-partition
-    window, in two passes over the input:
+    window, in three passes over the input (a count, a quantile sketch, a
+    count of each distinct value):
 
-    1. approximate quantiles cut the value range into ``buckets`` ranges;
+    1. approximate quantiles cut the value range into ``buckets`` ranges,
+       by default one per million rows (at least 1,024);
     2. each distinct value is counted with its range (partial aggregation,
        so a value held by a third of all rows is one row with a large
        count) and the counts are written once to the shared work folder.
 
-    The range totals (a few thousand numbers at most) locate every wanted
+    The range totals (one number per range, at most MAX_BUCKETS) locate every wanted
     rank's range and in-range rank; only those ranges are then ordered, with
     a running count, to pick the value whose count span covers the rank.
     """
@@ -83,7 +88,8 @@ def values_at_ranks(
     empty = spark.createDataFrame([], "i int, threshold double")
     values = df.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     if buckets is None:
-        buckets = DEFAULT_BUCKETS
+        rows = values.count()
+        buckets = int(min(MAX_BUCKETS, max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET))))
     probs = [j / buckets for j in range(1, buckets)]
     edges = sorted(set(values.approxQuantile("v", probs, 1.0 / (4 * buckets))))
     if not edges and values.isEmpty():
