@@ -1,0 +1 @@
+"""On-time performance analytics for scheduled flights, built on Spark DataFrames."""

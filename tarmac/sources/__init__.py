@@ -1,0 +1 @@
+"""Scans, layers, CSV parsing and publishing."""
