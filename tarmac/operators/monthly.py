@@ -54,3 +54,28 @@ def write_by_month(clean: DataFrame, path: str, fmt: str = "parquet", date_col:
         .partitionBy("month")
         .save(path)
     )
+
+
+def late_arrivals(arrivals: DataFrame, days: int = 20, date_col: str = "FL_DATE", arrived_col: str = "ARRIVED_AT") -> DataFrame:
+    """Per month of year of the flight date: rows that landed, rows that landed late, and their share.
+
+    A row is late when it landed after the end of the ``days``-th day
+    following its flight date, in UTC. Epoch days and seconds are used, so
+    the result does not depend on the session time zone. One aggregate with
+    a partial step per task.
+    """
+    deadline = (F.unix_date(F.col(date_col)) + F.lit(days + 1)).cast("bigint") * F.lit(86400)
+    late = F.unix_seconds(F.col(arrived_col)) >= deadline
+    days_late = F.floor(F.unix_seconds(F.col(arrived_col)) / F.lit(86400)) - F.unix_date(F.col(date_col))
+    return (
+        arrivals.filter(F.col(date_col).isNotNull())
+        .groupBy(F.month(date_col).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(late).alias("late_rows"),
+            F.max(days_late).cast("int").alias("max_days_late"),
+        )
+        .withColumn("late_pct", F.round(F.col("late_rows").cast("double") / F.col("rows").cast("double") * F.lit(100.0), 2))
+        .select("month", "rows", "late_rows", "late_pct", "max_days_late")
+        .orderBy("month")
+    )

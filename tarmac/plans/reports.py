@@ -9,6 +9,7 @@ from tarmac.operators import monthly as MO
 from tarmac.operators import reports as R
 from tarmac.plans.flights import LABELLED_ROWS_SQL
 from tarmac.plans.inputs import clean_input
+from tarmac.sources.tables import read_flight_arrivals
 from tarmac.plans.sqltext import mean2, rate2
 
 # Month of year checked by the month-slice query.
@@ -129,3 +130,18 @@ SELECT AIRLINE_CODE, CAST(month(FL_DATE) AS INTEGER) AS month, {mean2("DEP_DELAY
        CAST(count(*) AS BIGINT) AS total_flights, {rate2("IS_DELAYED")} AS delay_rate
 FROM ({LABELLED_ROWS_SQL}) WHERE FL_DATE IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def late_arrival_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flight month of flight_arrivals: rows, rows landing more than 20 days late, their share, the worst delay in days."""
+    return MO.late_arrivals(read_flight_arrivals(spark, data_dir))
+
+
+LATE_ARRIVAL_SHARE_SQL = """
+SELECT CAST(month(FL_DATE) AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE epoch(ARRIVED_AT) >= ((FL_DATE - DATE '1970-01-01') + 21) * 86400) AS BIGINT) AS late_rows,
+  round(CAST(count(*) FILTER (WHERE epoch(ARRIVED_AT) >= ((FL_DATE - DATE '1970-01-01') + 21) * 86400) AS DOUBLE)
+        / count(*) * 100, 2) AS late_pct,
+  CAST(max(floor(epoch(ARRIVED_AT) / 86400) - (FL_DATE - DATE '1970-01-01')) AS INTEGER) AS max_days_late
+FROM flight_arrivals WHERE FL_DATE IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
