@@ -34,9 +34,11 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     reports.add_argument("--root", required=True)
     reports.add_argument("--raw", help="raw flights folder; default <root>/raw/flight_records")
     reports.add_argument("--raw-format", default="parquet", choices=["parquet", "csv"])
+    reports.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the written layers")
 
     monthly = sub.add_parser("monthly", help="monthly summary and month partitions of the clean layer")
     monthly.add_argument("--root", required=True)
+    monthly.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the layers")
 
     model = sub.add_parser("model", help="fit, tune and evaluate the delay classifier")
     model.add_argument("--root", required=True)
@@ -63,10 +65,11 @@ def main(argv: Sequence[str] | None = None) -> dict:
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"tarmac-{args.job}").getOrCreate()
     if args.job == "reports":
-        run = J.run_reports(spark, args.raw or layer_path(args.root, RAW, "flight_records"), args.root, args.raw_format)
+        raw = args.raw or layer_path(args.root, RAW, "flight_records")
+        run = J.run_reports(spark, raw, args.root, args.raw_format, args.format)
         result = {"raw_rows": run.raw_rows, "clean_rows": run.clean_rows, "outputs": run.report_paths}
     elif args.job == "monthly":
-        result = {"months": [r.asDict() for r in J.run_monthly(spark, args.root).collect()]}
+        result = {"months": [r.asDict() for r in J.run_monthly(spark, args.root, args.format).collect()]}
     elif args.job == "model":
         run = J.run_model(spark, args.root, args.split, args.exact_candidates, args.seed)
         result = {"threshold": run.threshold, "evaluation": run.evaluation, "outputs": run.paths}

@@ -39,6 +39,14 @@ MODEL_METRICS = "model_metrics"
 MONTHLY_FLIGHTS = "monthly_flights"
 MONTHLY_SUMMARY = "monthly_summary"
 
+# Schemas of the curated risk profiles, as the model job writes them.
+PROFILE_SCHEMAS = {
+    "airline_risk_profile": "AIRLINE_CODE string, airline_avg_delay double, airline_delay_rate double",
+    "route_risk_profile": "ORIGIN string, DEST string, route_avg_delay double, route_delay_rate double",
+    "hour_risk_profile": "DEP_HOUR int, hour_avg_delay double, hour_delay_rate double",
+    "month_risk_profile": "FL_MONTH int, month_avg_delay double, month_delay_rate double",
+}
+
 # Columns of the curated predictions table, in order.
 PREDICTION_COLUMNS = (
     "AIRLINE_CODE",
@@ -95,8 +103,9 @@ def run_monthly(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFra
     """
     clean = read_layer(spark, root, CLEAN, CLEAN_TABLE, S.CLEAN_FLIGHTS, fmt)
     write_by_month(clean, layer_path(root, CURATED, MONTHLY_FLIGHTS), fmt)
-    write_layer(monthly_summary(clean).coalesce(1), root, CURATED, MONTHLY_SUMMARY, fmt)
-    return read_layer(spark, root, CURATED, MONTHLY_SUMMARY, fmt=fmt).orderBy("month")
+    summary = monthly_summary(clean)
+    write_layer(summary.coalesce(1), root, CURATED, MONTHLY_SUMMARY, fmt)
+    return read_layer(spark, root, CURATED, MONTHLY_SUMMARY, summary.schema, fmt).orderBy("month")
 
 
 @dataclass
@@ -171,10 +180,10 @@ def run_model(
     test = M.score(data.filter(F.col("split") == "test"), model)
     predicted = E.predict(test, threshold).select(*PREDICTION_COLUMNS)
     paths[PREDICTIONS] = write_layer(predicted, root, CURATED, PREDICTIONS, fmt)
-    preds = read_layer(spark, root, CURATED, PREDICTIONS, fmt=fmt)
+    preds = read_layer(spark, root, CURATED, PREDICTIONS, predicted.schema, fmt)
     evaluation = evaluation_row(preds, threshold, val_bal)
     paths[MODEL_METRICS] = write_layer(evaluation.coalesce(1), root, CURATED, MODEL_METRICS, fmt)
-    row = read_layer(spark, root, CURATED, MODEL_METRICS, fmt=fmt).first().asDict()
+    row = read_layer(spark, root, CURATED, MODEL_METRICS, evaluation.schema, fmt).first().asDict()
     log.info("threshold %.6f, test metrics %s", threshold, row)
     return ModelRun(model, threshold, val_bal, row, paths)
 
@@ -185,7 +194,7 @@ def run_publish(spark: SparkSession, root: str, location_root: str, fmt: str = "
     Each profile is read whole (every part file) and replaces the table of
     the same name; the result is queried back from the published table.
     """
-    profiles = {name: read_layer(spark, root, CURATED, name, fmt=fmt) for name in RISK_PROFILES}
+    profiles = {name: read_layer(spark, root, CURATED, name, PROFILE_SCHEMAS[name], fmt) for name in RISK_PROFILES}
     publish_to_catalog(profiles, location_root)
     return spark.sql(TOP_RISK_AIRLINES_SQL.format(table="airline_risk_profile"))
 

@@ -51,7 +51,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     writer.save(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None, fmt: str = "parquet") -> DataFrame:
     """Read every part file of the table at ``path``, with a declared schema when given."""
     reader = spark.read.format(fmt)
     if schema is not None:
@@ -75,7 +75,7 @@ def write_layer(df: DataFrame, root: str, layer: str, name: str, fmt: str = "par
 
 
 def read_layer(
-    spark: SparkSession, root: str, layer: str, name: str, schema: T.StructType | None = None, fmt: str = "parquet"
+    spark: SparkSession, root: str, layer: str, name: str, schema: T.StructType | str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Read table ``name`` of ``layer`` under ``root``: the whole folder, every part file."""
     return read_table(spark, layer_path(root, layer, name), schema, fmt)

@@ -94,3 +94,20 @@ def test_publish_profiles_and_query_them(spark, sf001, workdir):
     top_hours = J.published_top_hours(spark).collect()
     want_hours = sorted(hours, key=lambda r: (-r["hour_delay_rate"], r["DEP_HOUR"] if r["DEP_HOUR"] is not None else -1))[:10]
     assert [tuple(r) for r in top_hours] == [tuple(r) for r in want_hours]
+
+
+def test_jobs_with_csv_layers_equal_parquet_layers(spark, odd, workdir):
+    raw = table_path(odd, "flight_records")
+    as_parquet = J.run_reports(spark, raw, f"{workdir}/pq")
+    as_csv = J.run_reports(spark, raw, f"{workdir}/csv", fmt="csv")
+    assert (as_parquet.raw_rows, as_parquet.clean_rows) == (as_csv.raw_rows, as_csv.clean_rows)
+    a = read_layer(spark, f"{workdir}/pq", CLEAN, J.CLEAN_TABLE, S.CLEAN_FLIGHTS)
+    b = read_layer(spark, f"{workdir}/csv", CLEAN, J.CLEAN_TABLE, S.CLEAN_FLIGHTS, fmt="csv")
+    assert rows_of(a) == rows_of(b)
+    for name in ("delays_by_airline", "delays_by_month", "delays_by_cause", "delays_by_route"):
+        pq_report = read_layer(spark, f"{workdir}/pq", CURATED, name)
+        csv_report = read_layer(spark, f"{workdir}/csv", CURATED, name, pq_report.schema, fmt="csv")
+        assert rows_of(pq_report) == rows_of(csv_report)
+    summary_pq = J.run_monthly(spark, f"{workdir}/pq").collect()
+    summary_csv = J.run_monthly(spark, f"{workdir}/csv", fmt="csv").collect()
+    assert [tuple(r) for r in summary_pq] == [tuple(r) for r in summary_csv]
