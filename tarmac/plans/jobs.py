@@ -159,10 +159,11 @@ def run_model(
 
     Writes the four risk profiles, ``predictions`` (test rows) and
     ``model_metrics`` (one row) to the curated layer. The clean layer is
-    scanned three times (fit, validation, test) and never copied: the keyed
-    split is a hash of each row, and the random split's seeded draw is the
-    same on every scan of the same files, so the three sets stay disjoint.
-    Validation scores, read several times while tuning, are written once.
+    scanned twice and never copied: once to fit on train rows, once to
+    score every held-out row, whose narrow scores are written once and then
+    serve both tuning (validation) and prediction (test). The keyed split is
+    a hash of each row and the random split's seeded draw is the same on
+    every scan of the same files, so the three sets stay disjoint.
     """
     clean = read_layer(spark, root, CLEAN, CLEAN_TABLE, S.CLEAN_FLIGHTS, fmt)
     needed = list(dict.fromkeys([*M.KEY_COLUMNS, "DISTANCE", "DEP_DELAY", "IS_DELAYED", "split"]))
@@ -173,11 +174,14 @@ def run_model(
     for name, profile in M.risk_profiles(model).items():
         paths[name] = write_layer(ordered_profile(profile, name).coalesce(1), root, CURATED, name, fmt)
 
-    val = M.score(data.filter(F.col("split") == "validation"), model).select("SCORE", "IS_DELAYED")
-    best = tune(materialize(val, "validation-scores"), exact_candidates).first()
+    # Score every held-out row once; validation tunes, test is predicted.
+    held = M.score(data.filter(F.col("split") != "train"), model)
+    held = materialize(held.select(*PREDICTION_COLUMNS[:-1], "split"), "heldout-scores")
+    val = held.filter(F.col("split") == "validation").select("SCORE", "IS_DELAYED")
+    best = tune(val, exact_candidates).first()
     threshold, val_bal = float(best["threshold"]), float(best["balanced_accuracy"])
 
-    test = M.score(data.filter(F.col("split") == "test"), model)
+    test = held.filter(F.col("split") == "test")
     predicted = E.predict(test, threshold).select(*PREDICTION_COLUMNS)
     paths[PREDICTIONS] = write_layer(predicted, root, CURATED, PREDICTIONS, fmt)
     preds = read_layer(spark, root, CURATED, PREDICTIONS, predicted.schema, fmt)
