@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from tarmac.operators import evaluate as E
 from tarmac.operators import model as M
 from tarmac.plans import flights as FL
 from tarmac.plans import model as MD

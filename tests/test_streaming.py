@@ -1,6 +1,5 @@
 """Streaming jobs over landing files equal the batch result, across stops and restarts."""
 
-from pyspark.sql import functions as F
 
 from tarmac.operators.monthly import monthly_summary
 from tarmac.operators.prepare import clean_flights
