@@ -39,6 +39,7 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     monthly = sub.add_parser("monthly", help="monthly summary and month partitions of the clean layer")
     monthly.add_argument("--root", required=True)
     monthly.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the layers")
+    monthly.add_argument("--files-per-month", type=int, help="shuffle first so each month is written as this many files")
 
     model = sub.add_parser("model", help="fit, tune and evaluate the delay classifier")
     model.add_argument("--root", required=True)
@@ -69,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> dict:
         run = J.run_reports(spark, raw, args.root, args.raw_format, args.format)
         result = {"raw_rows": run.raw_rows, "clean_rows": run.clean_rows, "outputs": run.report_paths}
     elif args.job == "monthly":
-        result = {"months": [r.asDict() for r in J.run_monthly(spark, args.root, args.format).collect()]}
+        result = {"months": [r.asDict() for r in J.run_monthly(spark, args.root, args.format, args.files_per_month).collect()]}
     elif args.job == "model":
         run = J.run_model(spark, args.root, args.split, args.exact_candidates, args.seed)
         result = {"threshold": run.threshold, "evaluation": run.evaluation, "outputs": run.paths}

@@ -94,15 +94,17 @@ def run_reports(spark: SparkSession, raw_path: str, root: str, raw_format: str =
     return ReportRun(clean_path, paths, raw_rows, clean_rows)
 
 
-def run_monthly(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+def run_monthly(spark: SparkSession, root: str, fmt: str = "parquet", files_per_month: int | None = None) -> DataFrame:
     """Monthly job: per-month summary of the clean layer and one partition of rows per month.
 
     The summary is one aggregate; the rows go to
     ``curated/monthly_flights/month=<m>/``, replacing only the months present.
-    Returns the summary as written to ``curated/monthly_summary``.
+    ``files_per_month`` bounds the files written per month (see
+    ``write_by_month``). Returns the summary as written to
+    ``curated/monthly_summary``.
     """
     clean = read_layer(spark, root, CLEAN, CLEAN_TABLE, S.CLEAN_FLIGHTS, fmt)
-    write_by_month(clean, layer_path(root, CURATED, MONTHLY_FLIGHTS), fmt)
+    write_by_month(clean, layer_path(root, CURATED, MONTHLY_FLIGHTS), fmt, files_per_month=files_per_month)
     summary = monthly_summary(clean)
     write_layer(summary.coalesce(1), root, CURATED, MONTHLY_SUMMARY, fmt)
     return read_layer(spark, root, CURATED, MONTHLY_SUMMARY, summary.schema, fmt).orderBy("month")

@@ -12,7 +12,7 @@ def test_jobs_from_the_command_line(spark, sf001, workdir):
     shutil.copy(Path(sf001) / "flight_records.parquet", raw / "part-0.parquet")
     reports = main(["reports", "--root", workdir])
     assert reports["clean_rows"] <= reports["raw_rows"]
-    months = main(["monthly", "--root", workdir])["months"]
+    months = main(["monthly", "--root", workdir, "--files-per-month", "2"])["months"]
     assert sum(m["total_flights"] for m in months) <= reports["clean_rows"]
     model = main(["model", "--root", workdir, "--split", "keyed", "--exact-candidates"])
     assert model["evaluation"]["tp"] + model["evaluation"]["fp"] + model["evaluation"]["fn"] + model["evaluation"]["tn"] == model["evaluation"]["total"]

@@ -1,5 +1,7 @@
 """Writing and reading layers: lossless values, whole folders, replacement."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from tarmac import schema as S
@@ -111,3 +113,16 @@ def test_jobs_with_csv_layers_equal_parquet_layers(spark, odd, workdir):
     summary_pq = J.run_monthly(spark, f"{workdir}/pq").collect()
     summary_csv = J.run_monthly(spark, f"{workdir}/csv", fmt="csv").collect()
     assert [tuple(r) for r in summary_pq] == [tuple(r) for r in summary_csv]
+
+
+def test_month_partitions_with_bounded_files(spark, sf001, workdir):
+    clean = clean_flights(read_flight_records(spark, sf001))
+    plain = layer_path(workdir, CURATED, "plain")
+    salted = layer_path(workdir, CURATED, "salted")
+    write_by_month(clean, plain)
+    write_by_month(clean, salted, files_per_month=3)
+    a = read_table(spark, plain, S.MONTH_PARTITIONED_FLIGHTS)
+    b = read_table(spark, salted, S.MONTH_PARTITIONED_FLIGHTS)
+    assert rows_of(a) == rows_of(b)
+    for month_dir in Path(salted).glob("month=*"):
+        assert 1 <= len(list(month_dir.glob("part-*"))) <= 3
