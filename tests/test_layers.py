@@ -126,3 +126,16 @@ def test_month_partitions_with_bounded_files(spark, sf001, workdir):
     assert rows_of(a) == rows_of(b)
     for month_dir in Path(salted).glob("month=*"):
         assert 1 <= len(list(month_dir.glob("part-*"))) <= 3
+
+
+def test_scratch_outputs_live_under_the_shared_folder(spark):
+    from tarmac.sources.layers import materialize, scratch_root, shared_dir
+
+    root = shared_dir(spark)
+    assert scratch_root(spark, "probe").startswith(root + "/")
+    copy = materialize(spark.range(5), "probe")
+    def local(path):
+        return "/" + path.replace("file:", "").lstrip("/")
+
+    assert all(local(f).startswith(local(root)) for f in copy.inputFiles())
+    assert sorted(r[0] for r in copy.collect()) == [0, 1, 2, 3, 4]
