@@ -9,90 +9,57 @@ end. A window that crosses documents or partitions is described by one record fo
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tarmac.llm.tables import read_documents
 from tarmac.sources.layers import materialize
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR = 0
-CACHED_CHUNKS = 300_000
 BATCH_TOKENS = 1 << 20
+IDS = "<u4"
 
-
-class ChunkEncoder:
-    """Token ids of whole texts as little-endian bytes, with a cache of the chunks between spaces.
-
-    A byte-level tokenizer never joins a letter or mark with a space after it, so a text may be cut
-    before a space that follows one, and each chunk encoded alone. Tokenizers for which that does not
-    hold get whole texts.
-    """
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.cache: dict[str, bytes] = {}
-        probe = "ab, cd.\nEf  gh 12 ij"
-        whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
-        parts = [i for x in self.chunks(probe) for i in self.tokenizer.encode(x, add_special_tokens=False).ids]
-        self.cuts = whole == parts and self.tokenizer.decode(whole) == probe
-
-    @staticmethod
-    def chunks(text: str) -> list[str]:
-        if re.search(r"\s ", text):
-            return re.split(r"(?<=\S)(?= )", text)
-        first, *rest = text.split(" ")
-        return [first, *(" " + x for x in rest)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self.chunks(x) if self.cuts else [x] for x in texts]
-        if len(self.cache) > CACHED_CHUNKS:
-            self.cache.clear()
-        new = list({x for chunks in cut for x in chunks if x not in self.cache})
-        for chunk, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.cache[chunk] = np.array(found.ids, self.dtype).tobytes()
-        out = [b"".join(map(self.cache.__getitem__, chunks)) for chunks in cut]
-        if not self.cuts:
-            self.cache.clear()
-        return out
+# How the tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> ChunkEncoder:
-    return ChunkEncoder(path)
+def encoder(ranks: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a rank file; strings that name special tokens are ordinary text."""
+    with open(ranks, "rb") as lines:
+        pairs = [line.split() for line in lines]
+    return tiktoken.Encoding(ranks, pat_str=SPLIT, mergeable_ranks={base64.b64decode(k): int(v) for k, v in pairs}, special_tokens={})
 
 
 def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
     """The token ids of every document with its separator, and where they start within the partition.
 
-    Returns doc_id, part, part_start, ids (bytes of the encoder's type). A null text counts as empty.
+    Returns doc_id, part, part_start, ids (32-bit numbers as bytes). A null text counts as empty.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer)
-        end, part, start = np.array([SEPARATOR], own.dtype).tobytes(), TaskContext.get().partitionId(), 0
+        end, part, start = np.array([SEPARATOR], IDS), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
-                ids = [x + end for x in own.encode([x or "" for x in rows.column(1).to_pylist()])]
-                sizes = np.array([len(x) // own.dtype.itemsize for x in ids], np.int64)
+                ids = [np.concatenate([np.array(own.encode_ordinary(x or ""), IDS), end]) for x in rows.column(1).to_pylist()]
+                sizes = np.array([len(x) for x in ids], np.int64)
                 starts = start + np.cumsum(sizes) - sizes
                 start += int(sizes.sum())
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(np.full(len(ids), part), pa.int32()), pa.array(starts), pa.array(ids, pa.binary())],
+                    [rows.column(0), pa.array(np.full(len(ids), part), pa.int32()), pa.array(starts), pa.array([x.tobytes() for x in ids], pa.binary())],
                     ["doc_id", "part", "part_start", "ids"],
                 )
 
@@ -100,16 +67,14 @@ def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
-    """One row per piece of a document: doc_id, start, length, doc_tokens, sequence_id, offset, ids_crc32, ids.
+    """One row per piece of a document, with the tokenizer of a rank file: doc_id, start, length, doc_tokens, sequence_id, offset, ids_crc32, ids.
 
     ``start`` counts the document's tokens before the piece, ``offset`` is its place in the sequence.
     ``ids`` is null unless ``with_ids``. Repeated documents are packed as often as they occur; an empty
     text is its separator alone; an empty table gives no rows.
     """
-    dtype = encoder(tokenizer).dtype.str
     tokens = materialize(tokenize(docs, tokenizer), "pack-tokens")
-    width = np.dtype(dtype).itemsize
-    totals = tokens.groupBy("part").agg(F.sum(F.octet_length("ids") / width).cast("bigint").alias("n")).orderBy("part").collect()
+    totals = tokens.groupBy("part").agg(F.sum(F.octet_length("ids") / 4).cast("bigint").alias("n")).orderBy("part").collect()
     before, offsets = 0, {}
     for row in totals:  # one number for each partition
         offsets[row.part] = before
@@ -118,7 +83,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, with_id
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, part, part_start, raw in zip(*(x.to_pylist() for x in batch.columns)):
-                ids = np.frombuffer(raw, dtype).astype("<u4")
+                ids = np.frombuffer(raw, IDS)
                 place = offsets[part] + part_start
                 edges = np.arange(length - place % length, len(ids), length)
                 edges = np.concatenate([[0], edges, [len(ids)]])
@@ -160,4 +125,4 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_table(docs: DataFrame) -> DataFrame:
     """``pack`` with the byte-level tokenizer of 50,000 tokens in the folder that TOKENIZER_DIR names, without the ids."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=False).drop("ids")
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), with_ids=False).drop("ids")
