@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import fuse_filter
-from tarmac.llm.tables import read_documents
+from tarmac.llm.tables import counted, read_documents
 from tarmac.sources.layers import materialize
 
 BUCKET_ROWS = 1 << 15
@@ -122,7 +122,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, one of each group of copies, with all their columns."""
     dropped = exact_duplicates(docs).where("doc_id < keep_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(counted(dropped), "doc_id", "left_anti")
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

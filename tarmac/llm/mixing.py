@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
-from tarmac.llm.tables import read_documents
+from tarmac.llm.tables import counted, read_documents
 from tarmac.sources.layers import materialize
 
 SEED = 7
@@ -128,7 +128,7 @@ def select_mix(docs: DataFrame, mix: Mix, seed: int = SEED) -> DataFrame:
 
 def mix_documents(docs: DataFrame, mix: Mix = ONE_EPOCH) -> DataFrame:
     """The documents as the mix reads them, with all their columns; one read in several epochs is repeated."""
-    return docs.join(select_mix(docs, mix).select("doc_id"), "doc_id").select(docs.columns)
+    return docs.join(counted(select_mix(docs, mix).select("doc_id")), "doc_id").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ hash function serves all documents. The steps:
    certain; beyond ``SKETCH`` values, two sets at the limit of 0.8 share none with a chance of 1e-10.
 3. Every document of a list is compared with the list's first one. In a family of copies this
    joins nearly all members without forming all pairs.
-4. Where a list still holds several groups, documents of different groups are compared.
+4. Where a list still holds several groups, documents of different groups are compared, unless the
+   parities of their sets already show too many differences.
 
 A comparison estimates the similarity from the union of both sketches first, and confirms what
 passes on the full sets, which are made from the texts again.
@@ -25,17 +26,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import words
-from tarmac.llm.tables import read_documents
+from tarmac.llm.tables import counted, read_documents
 from tarmac.sources.layers import materialize
 
 SKETCH = 64
 RUN = 3
-BITS = 4  # 64-bit words of the bitmap that stands for a sketch inside the lists
+PARITIES = [f"parity{i}" for i in range(16)]  # 64 bits each
 
-# A pair at the limit shares 51 of 64 values on average and fewer than these shares once in ten
-# million; the bitmap's share is lower since several values may fall on one bit.
+# Two sets at the limit share 51 of 64 retained values on average, and fewer than this share of them
+# once in ten million.
 SHARED_VALUES = 0.53
-SHARED_BITS = 0.44
 
 
 def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
@@ -58,17 +58,20 @@ def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
 
 
 def sketch_documents(docs: DataFrame, length: int) -> DataFrame:
-    """doc_id, n_shingles, a digest of the set (two numbers), sketch and its bitmap."""
+    """doc_id, n_shingles, a digest of the set (two numbers), sketch, and the set's parities.
+
+    Every shingle flips one of 1,024 bits, so two sets differ in at least as many shingles as bits.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), length)
                 sketches = [x[:SKETCH] for x in sets]
-                bitmap = np.zeros((len(sets), BITS), np.uint64)
-                rows = np.repeat(np.arange(len(sets)), [len(x) for x in sketches])
-                held = np.concatenate([np.zeros(0, np.uint64), *sketches])
-                np.bitwise_or.at(bitmap, (rows, (held % np.uint64(BITS)).astype(int)), np.uint64(1) << (held >> np.uint64(8)) % np.uint64(64))
+                rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+                bit = (np.concatenate([np.zeros(0, np.uint64), *sets]) % np.uint64(1024)).astype(np.int64)
+                odd = np.bincount(rows * 1024 + bit, minlength=len(sets) * 1024).astype(np.uint8) & 1
+                parity = np.packbits(odd.reshape(len(sets), 1024), axis=1).view(np.int64)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": part.column("doc_id"),
@@ -76,12 +79,12 @@ def sketch_documents(docs: DataFrame, length: int) -> DataFrame:
                         "digest_a": np.array([np.sum(words.mix(x)) for x in sets], np.uint64).view(np.int64),
                         "digest_b": np.array([np.bitwise_xor.reduce(words.mix(x + np.uint64(1))) for x in sets], np.uint64).view(np.int64),
                         "sketch": pa.array([x.view(np.int64) for x in sketches], pa.list_(pa.int64())),
-                        **{f"bits{i}": np.ascontiguousarray(bitmap[:, i]).view(np.int64) for i in range(BITS)},
+                        **{name: np.ascontiguousarray(parity[:, i]) for i, name in enumerate(PARITIES)},
                     }
                 )
 
-    bits = ", ".join(f"bits{i} bigint" for i in range(BITS))
-    schema = f"doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, sketch array<bigint>, {bits}"
+    parities = ", ".join(f"{name} bigint" for name in PARITIES)
+    schema = f"doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, sketch array<bigint>, {parities}"
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
@@ -102,30 +105,35 @@ def _similar_sizes(a: Column, b: Column, percent: int) -> Column:
 
 
 def _inverted_lists(sketches: DataFrame) -> DataFrame:
-    """(key, doc_id, leader) for every list of two documents or more; the leader is the smallest doc_id in it.
+    """(key, before, doc_id, leader) for every list of two documents or more.
 
-    Sets of up to three shingles are similar to equal ones only. One of four and one of five may
+    The leader is the smallest doc_id of the list, ``before`` the key of the document's previous run. Sets of up to three shingles are similar to equal ones only. One of four and one of five may
     share no run of three, so these also list their runs of two.
     """
     run = ", ".join(f"sketch[i + {j}]" for j in range(RUN))
     runs = f"transform(sequence(0, size(sketch) - {RUN}), i -> xxhash64({run}))"
     pairs = "transform(sequence(0, size(sketch) - 2), i -> xxhash64(sketch[i], sketch[i + 1]))"
-    keys = F.expr(f"if(size(sketch) <= 5, concat({runs}, {pairs}), {runs})")
-    postings = sketches.where("n_shingles > 3").select("doc_id", F.explode(keys).alias("key"))
+    keys = F.expr(f"case when size(sketch) > 5 then {runs} when size(sketch) > 3 then concat({runs}, {pairs}) end")
+    keyed = sketches.select("doc_id", keys.alias("keys"))
+    postings = keyed.select("doc_id", "keys", F.posexplode("keys").alias("at", "key")).select(
+        "doc_id", "key", F.expr("if(at = 0, 0, keys[at - 1])").alias("before")
+    )
     lists = postings.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
     return postings.join(lists.drop("last"), "key")
 
 
 def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar."""
+    wanted = counted(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
+    picked = materialize(sketches.join(wanted, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch"), "near-picked")
     for side in ("a", "b"):
-        own = sketches.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+        own = picked.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
         pairs = pairs.join(own, side)
     union = F.greatest(F.size("sketch_a"), F.size("sketch_b"))
     likely = _similar_sizes(F.col("n_a"), F.col("n_b"), percent) & (F.size(F.array_intersect("sketch_a", "sketch_b")) >= SHARED_VALUES * union)
     near = materialize(pairs.where(likely).select("a", "b"), "near-pairs")
 
-    wanted = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
+    wanted = counted(near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct())
     sets = materialize(full_sets(docs.join(wanted, "doc_id", "left_semi"), length), "near-sets")
     for side in ("b", "a"):
         near = near.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
@@ -170,27 +178,28 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     sketches = materialize(sketch_documents(docs, length), "near-sketches")
     same = ["digest_a", "digest_b", "n_shingles"]
     classes = materialize(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "near-classes")
-    firsts = sketches.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    firsts = sketches.join(counted(classes.select(F.col("first_id").alias("doc_id"))), "doc_id", "left_semi")
 
     lists = materialize(_inverted_lists(firsts), "near-lists")
     led = materialize(lists.where("doc_id > leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), "near-led")
     links = materialize(_confirm(led, firsts, docs, length, percent), "near-links")
 
     groups = components(links).withColumnRenamed("component", "grp")
-    lists = lists.join(groups, "doc_id", "left").select("key", "doc_id", F.coalesce("grp", "doc_id").alias("grp"))
+    lists = lists.join(groups, "doc_id", "left").select("key", "before", "doc_id", F.coalesce("grp", "doc_id").alias("grp"))
     lists = materialize(lists, "near-grouped")
     several = lists.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("key")
-    bits = [f"bits{i}" for i in range(BITS)]
-    split = materialize(lists.join(several, "key", "left_semi").join(firsts.select("doc_id", "n_shingles", *bits), "doc_id"), "near-split")
+    split = lists.join(several, "key", "left_semi").join(firsts.select("doc_id", "n_shingles", *PARITIES), "doc_id")
+    split = materialize(split, "near-split")
+    # Two documents that also share the run before are compared there.
     x, y = split.alias("x"), split.alias("y")
-    shared = sum((F.bit_count(F.col(f"x.{b}").bitwiseAND(F.col(f"y.{b}"))) for b in bits), F.lit(0))
-    least = SHARED_BITS * F.least(F.lit(SKETCH), F.greatest("x.n_shingles", "y.n_shingles"))
+    differences = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITIES), F.lit(0))
     across = x.join(
         y,
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.grp") < F.col("y.grp"))
         & _similar_sizes(F.col("x.n_shingles"), F.col("y.n_shingles"), percent)
-        & (shared >= least),
+        & ((F.col("x.before") != F.col("y.before")) | (F.col("x.before") == 0))
+        & ((100 + percent) * differences <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))),
     ).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
     across = materialize(across.distinct().join(led, ["a", "b"], "left_anti"), "near-across")
     groups = components(links.union(_confirm(across, firsts, docs, length, percent)))
@@ -205,7 +214,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
 def drop_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group, the one with the smallest doc_id, with all its columns."""
     dropped = near_duplicates(docs, length, percent).where("doc_id > component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(counted(dropped), "doc_id", "left_anti")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import boosting, words
-from tarmac.llm.tables import read_documents, read_labels
+from tarmac.llm.tables import counted, read_documents, read_labels
 from tarmac.sources.layers import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -145,7 +145,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns."""
-    return docs.join(judge_documents(docs, labels).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    dropped = judge_documents(docs, labels).where("not kept").select("doc_id")
+    return docs.join(counted(dropped), "doc_id", "left_anti")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
