@@ -39,16 +39,17 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     monthly = sub.add_parser("monthly", help="monthly summary and month partitions of the clean layer")
     monthly.add_argument("--root", required=True)
     monthly.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the layers")
-    monthly.add_argument("--files-per-month", type=int, help="shuffle first so each month is written as this many files")
 
     model = sub.add_parser("model", help="fit, tune and evaluate the delay classifier")
     model.add_argument("--root", required=True)
     model.add_argument("--split", default="random", choices=["random", "keyed"])
     model.add_argument("--exact-candidates", action="store_true")
     model.add_argument("--seed", type=int, default=42)
+    model.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the layers")
 
     publish = sub.add_parser("publish", help="publish the four risk profiles as catalog tables")
     publish.add_argument("--root", required=True)
+    publish.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the layers")
     publish.add_argument("--location", help="folder for the published tables; default <root>/published")
 
     for name in ("stream-summary", "stream-partitions"):
@@ -70,13 +71,14 @@ def main(argv: Sequence[str] | None = None) -> dict:
         run = J.run_reports(spark, raw, args.root, args.raw_format, args.format)
         result = {"raw_rows": run.raw_rows, "clean_rows": run.clean_rows, "outputs": run.report_paths}
     elif args.job == "monthly":
-        result = {"months": [r.asDict() for r in J.run_monthly(spark, args.root, args.format, args.files_per_month).collect()]}
+        result = {"months": [r.asDict() for r in J.run_monthly(spark, args.root, args.format).collect()]}
     elif args.job == "model":
-        run = J.run_model(spark, args.root, args.split, args.exact_candidates, args.seed)
+        run = J.run_model(spark, args.root, args.split, args.exact_candidates, args.seed, args.format)
         result = {"threshold": run.threshold, "evaluation": run.evaluation, "outputs": run.paths}
     elif args.job == "publish":
-        top = J.run_publish(spark, args.root, args.location or f"{args.root.rstrip('/')}/published")
-        result = {"top_airlines": [r.asDict() for r in top.collect()]}
+        top = J.run_publish(spark, args.root, args.location or f"{args.root.rstrip('/')}/published", args.format)
+        hours = J.published_top_hours(spark)
+        result = {"top_airlines": [r.asDict() for r in top.collect()], "top_hours": [r.asDict() for r in hours.collect()]}
     else:
         start = ST.start_monthly_summary if args.job == "stream-summary" else ST.start_month_partitions
         stream = ST.arrivals_stream(spark, args.landing, args.max_files_per_trigger)

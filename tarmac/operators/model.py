@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,22 +159,25 @@ def fit(
     pr = prior_from_counts(int(top["rows"]) if top else 0, int(top["delayed"] or 0) if top else 0)
 
     gids = {name: grouping_id_of(keys, cols) for name, cols in feats.items()}
+    sizes = {name: int(by_gid[g]["groups"]) if g in by_gid else 0 for name, g in gids.items()}
+    return LogOddsModel(pr, feats, stats, _weights(stats, feats, pr, strength), sizes)
+
+
+def _weights(stats: DataFrame, features: Mapping[str, Sequence[str]], pr: Prior, strength: float) -> DataFrame:
+    """Feature, key columns and smoothed log-odds of every group in ``group_stats`` output."""
+    keys = _grouping_keys(features)
     name_of = None
-    for name, g in gids.items():
-        cond = F.col("gid") == F.lit(g)
+    for name, cols in features.items():
+        cond = F.col("gid") == F.lit(grouping_id_of(keys, cols))
         name_of = F.when(cond, F.lit(name)) if name_of is None else name_of.when(cond, F.lit(name))
     key_cols = [F.col(k) if k in keys else F.lit(None).cast(_key_type(k)).alias(k) for k in KEY_COLUMNS]
-    weights = (
-        stats.filter(F.col("gid") != F.lit(all_gid))
-        .select(
-            name_of.alias("feature"),
-            *key_cols,
-            F.col("rows"),
-            smoothed_log_odds(F.col("rows"), F.col("delayed"), pr.p, strength).alias("weight"),
-        )
-    )
-    sizes = {name: int(by_gid[g]["groups"]) if g in by_gid else 0 for name, g in gids.items()}
-    return LogOddsModel(pr, feats, stats, weights.drop("rows"), sizes)
+    weight = smoothed_log_odds(F.col("rows"), F.col("delayed"), pr.p, strength)
+    return stats.filter(F.col("gid") != F.lit((1 << len(keys)) - 1)).select(name_of.alias("feature"), *key_cols, weight.alias("weight"))
+
+
+def with_strength(model: LogOddsModel, strength: float) -> LogOddsModel:
+    """The same model with another smoothing strength, from the counts it was fitted on."""
+    return replace(model, weights=_weights(model.stats, model.features, model.prior, strength))
 
 
 def _key_type(key: str) -> str:

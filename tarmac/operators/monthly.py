@@ -39,25 +39,19 @@ def with_month(clean: DataFrame, date_col: str = "FL_DATE") -> DataFrame:
     return clean.filter(F.col(date_col).isNotNull()).withColumn("month", F.month(date_col))
 
 
-def write_by_month(
-    clean: DataFrame, path: str, fmt: str = "parquet", date_col: str = "FL_DATE", files_per_month: int | None = None
-) -> None:
+def write_by_month(clean: DataFrame, path: str, fmt: str = "parquet", date_col: str = "FL_DATE") -> None:
     """Write each month's rows to ``<path>/month=<m>/``, replacing only the months present.
 
     Dynamic partition overwrite leaves the folders of months absent from the
-    input untouched. By default no shuffle is added: each task writes its own
-    rows into at most twelve files, so one busy month never funnels into one
-    task. With ``files_per_month``, rows are first shuffled on the month and
-    a salt drawn from a hash of the whole row, so every month is written as
-    that many files by that many tasks; a month holding a third of all rows
-    is still split evenly.
+    input untouched. Rows are first gathered by month in partitions of even
+    size: adaptive execution splits a busy month over several tasks and
+    merges small ones, so the number of files follows the bytes
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``), not the tasks that read.
     """
-    df = with_month(clean, date_col)
-    if files_per_month:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(files_per_month)))
-        df = df.repartition(12 * int(files_per_month), F.col("month"), salt)
     (
-        df.write.mode("overwrite")
+        with_month(clean, date_col)
+        .hint("rebalance", "month")
+        .write.mode("overwrite")
         .format(fmt)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")

@@ -102,26 +102,36 @@ def assign_split(
     return with_bucket.withColumn("split", split_of_bucket(F.col("bucket"), edges))
 
 
-def random_split(df: DataFrame, weights: Sequence[float] = (0.7, 0.15, 0.15), seed: int = SPLIT_SEED) -> DataFrame:
+def row_draw(seed: int = SPLIT_SEED) -> Column:
+    """A number in [0, 1) for each row of a Parquet scan, from its file and its place there.
+
+    The same on every scan of the same files, however they are cut into tasks.
+    """
+    drawn = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return F.shiftrightunsigned(drawn, 11) / F.lit(float(1 << 53))
+
+
+def random_split(
+    df: DataFrame, weights: Sequence[float] = (0.7, 0.15, 0.15), seed: int = SPLIT_SEED, draw: str | None = None
+) -> DataFrame:
     """Add ``split``, each row placed independently at random by ``weights``.
 
-    One ``rand(seed)`` column replaces three sampled plans: the input is
-    scanned once, and a recomputed partition draws the same numbers because
-    the generator is seeded per partition.
+    ``draw`` names a column of ``row_draw`` numbers, which is then dropped; it keeps the split the same
+    when ``df`` is scanned again. Without it the draw holds for one scan only.
     """
     total = float(sum(weights))
     first = weights[0] / total
     second = first + weights[1] / total
     # Draw once into a column: each occurrence of rand() in an expression is
     # its own generator, so the split must read the drawn value.
-    drawn = df.withColumn("_u", F.rand(seed))
+    drawn = df.withColumn("_u", F.col(draw) if draw else F.rand(seed))
     u = F.col("_u")
     return drawn.withColumn(
         "split",
         F.when(u < F.lit(first), F.lit(SPLIT_NAMES[0]))
         .when(u < F.lit(second), F.lit(SPLIT_NAMES[1]))
         .otherwise(F.lit(SPLIT_NAMES[2])),
-    ).drop("_u")
+    ).drop("_u", *([draw] if draw else []))
 
 
 def stage_counts(raw: DataFrame, split_key: Sequence[str] = FLIGHT_KEY, seed: int = SPLIT_SEED) -> DataFrame:

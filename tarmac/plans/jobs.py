@@ -8,8 +8,9 @@
   evaluate it, replace the risk profiles, predictions and metrics;
 * ``run_publish``  -- publish the four risk profiles as queryable tables.
 
-Each job acts once per output: reusable small results (report groups, the
-fitted statistics, validation scores) are materialised once and released.
+Each job acts once per output. Intermediate results that several steps read (the
+fitted statistics, held-out scores) are written once under the shared work
+folder and stay there for the operator's retention rule to remove.
 """
 
 from __future__ import annotations
@@ -25,14 +26,15 @@ from tarmac import schema as S
 from tarmac.operators import evaluate as E
 from tarmac.operators import model as M
 from tarmac.operators.monthly import monthly_summary, write_by_month
-from tarmac.operators.prepare import add_features, assign_split, clean_flights, random_split
+from tarmac.operators.prepare import add_features, assign_split, clean_flights, random_split, row_draw
 from tarmac.operators.reports import RISK_PROFILES, delay_report_groups, ordered_profile, split_delay_reports
-from tarmac.sources.layers import CLEAN, CURATED, layer_path, materialize, read_layer, read_table, write_layer
+from tarmac.sources.csv_files import ingest_lines, read_line_files
+from tarmac.sources.layers import CLEAN, CURATED, RAW, layer_path, materialize, read_layer, read_table, write_layer
 from tarmac.sources.publish import TOP_RISK_AIRLINES_SQL, TOP_RISK_HOURS_SQL, publish_to_catalog, read_catalog_table
-from tarmac.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
+INGESTED_FLIGHTS = "flights_ingested"
 CLEAN_TABLE = "flights_clean"
 PREDICTIONS = "predictions"
 MODEL_METRICS = "model_metrics"
@@ -72,15 +74,21 @@ class ReportRun:
 def run_reports(spark: SparkSession, raw_path: str, root: str, raw_format: str = "parquet", fmt: str = "parquet") -> ReportRun:
     """Batch job: raw flights to the clean layer and four curated reports.
 
-    Reads the raw flights with the declared schema, drops rows missing a
+    Reads the raw flights with the declared schema; raw CSV files go through
+    the validated ingest, which leaves typed rows and rejected lines in
+    ``raw/flights_ingested``. Then it drops rows missing a
     required field, labels delay and cause, replaces the clean layer, then
     replaces ``delays_by_airline``, ``delays_by_route`` (top ten),
     ``delays_by_month`` and ``delays_by_cause``. All four reports come from
     one grouping-sets aggregate of the written clean layer.
     """
-    raw = read_table(spark, raw_path, S.FLIGHT_RECORDS, raw_format)
+    if raw_format == "csv":
+        rows, _ = ingest_lines(read_line_files(spark, raw_path), layer_path(root, RAW, INGESTED_FLIGHTS))
+        raw = rows.select(*S.FLIGHT_RECORDS.fieldNames())
+    else:
+        raw = read_table(spark, raw_path, S.FLIGHT_RECORDS, raw_format)
     raw_rows = raw.count()
-    clean_path = write_layer(clean_flights(spread(raw)), root, CLEAN, CLEAN_TABLE, fmt)
+    clean_path = write_layer(clean_flights(raw), root, CLEAN, CLEAN_TABLE, fmt)
     clean = read_layer(spark, root, CLEAN, CLEAN_TABLE, S.CLEAN_FLIGHTS, fmt)
     groups = delay_report_groups(clean).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -94,17 +102,16 @@ def run_reports(spark: SparkSession, raw_path: str, root: str, raw_format: str =
     return ReportRun(clean_path, paths, raw_rows, clean_rows)
 
 
-def run_monthly(spark: SparkSession, root: str, fmt: str = "parquet", files_per_month: int | None = None) -> DataFrame:
+def run_monthly(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Monthly job: per-month summary of the clean layer and one partition of rows per month.
 
     The summary is one aggregate; the rows go to
     ``curated/monthly_flights/month=<m>/``, replacing only the months present.
-    ``files_per_month`` bounds the files written per month (see
-    ``write_by_month``). Returns the summary as written to
+    Returns the summary as written to
     ``curated/monthly_summary``.
     """
     clean = read_layer(spark, root, CLEAN, CLEAN_TABLE, S.CLEAN_FLIGHTS, fmt)
-    write_by_month(clean, layer_path(root, CURATED, MONTHLY_FLIGHTS), fmt, files_per_month=files_per_month)
+    write_by_month(clean, layer_path(root, CURATED, MONTHLY_FLIGHTS), fmt)
     summary = monthly_summary(clean)
     write_layer(summary.coalesce(1), root, CURATED, MONTHLY_SUMMARY, fmt)
     return read_layer(spark, root, CURATED, MONTHLY_SUMMARY, summary.schema, fmt).orderBy("month")
@@ -120,12 +127,14 @@ class ModelRun:
 
 
 def model_input(clean: DataFrame, split: str = "random", seed: int = 42) -> DataFrame:
-    """Clean rows with the four features and a ``split`` column (``random`` or ``keyed``)."""
-    featured = add_features(clean)
+    """Clean rows with the four features and a ``split`` column (``random`` or ``keyed``).
+
+    The random split needs ``clean`` to be a scan of Parquet files, by which it knows a row again.
+    """
     if split == "keyed":
-        return assign_split(featured, seed=seed)
+        return assign_split(add_features(clean), seed=seed)
     if split == "random":
-        return random_split(featured, seed=seed)
+        return random_split(add_features(clean.withColumn("row_draw", row_draw(seed))), seed=seed, draw="row_draw")
     raise ValueError(f"unknown split {split!r}; use 'random' or 'keyed'")
 
 
@@ -164,10 +173,13 @@ def run_model(
     scanned twice and never copied: once to fit on train rows, once to
     score every held-out row, whose narrow scores are written once and then
     serve both tuning (validation) and prediction (test). The keyed split is
-    a hash of each row and the random split's seeded draw is the same on
-    every scan of the same files, so the three sets stay disjoint.
+    a hash of each flight and the random split one of each row's place in its
+    file, so the three sets stay disjoint however the scans are planned. CSV
+    rows have no such place and are first copied to Parquet for it.
     """
     clean = read_layer(spark, root, CLEAN, CLEAN_TABLE, S.CLEAN_FLIGHTS, fmt)
+    if fmt != "parquet" and split == "random":
+        clean = materialize(clean, "model-rows")
     needed = list(dict.fromkeys([*M.KEY_COLUMNS, "DISTANCE", "DEP_DELAY", "IS_DELAYED", "split"]))
     data = model_input(clean, split, seed).select(*needed)
 

@@ -6,6 +6,8 @@ All use the reproducible keyed split of clean flights: buckets 0-69 train,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -334,16 +336,38 @@ SELECT i, threshold, balanced_accuracy FROM (
 ) ORDER BY fallback, balanced_accuracy DESC, i LIMIT 1
 """
 
+STRENGTHS = (5.0, 10.0, 50.0, 100.0, 500.0, 1000.0, 5000.0)
+
+
+def weights_strength_sweep(spark: SparkSession, data_dir: str, strengths: Sequence[float] = STRENGTHS) -> DataFrame:
+    """Validation balanced accuracy of the classifier for each smoothing strength, and which one is best.
+
+    The train rows are counted once; each strength turns the same counts into weights. Ties go to the
+    lowest strength. Test rows play no part.
+    """
+    keyed, model = keyed_model(spark, data_dir)
+    val = materialize(keyed.filter(F.col("split") == F.lit("validation")).select(*M.KEY_COLUMNS, "IS_DELAYED"), "validation-rows")
+    found = []
+    for strength in sorted(strengths):
+        scores = materialize(M.score(val, M.with_strength(model, strength)).select("SCORE", "IS_DELAYED"), "validation-scores")
+        best = E.best_threshold(E.validation_metrics(E.threshold_sweep(scores, E.exact_candidates(scores)))).first()
+        found.append((float(strength), float(best["threshold"]), float(best["balanced_accuracy"])))
+    chosen = max(found, key=lambda row: (row[2], -row[0]))
+    return spark.createDataFrame(
+        [(*row, row is chosen) for row in found], "strength double, threshold double, balanced_accuracy double, chosen boolean"
+    )
+
+
 # ---------------------------------------------------------------- evaluation
 
 
 def _predicted_test(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed, model = keyed_model(spark, data_dir)
-    val = M.score(keyed.filter(F.col("split") == F.lit("validation")), model).select("SCORE", "IS_DELAYED")
-    val = materialize(val, "validation-scores")
+    held = M.score(keyed.filter(F.col("split") != F.lit("train")), model)
+    held = materialize(held.select(*dict.fromkeys([*FLIGHT_KEY, *PREDICTION_COLUMNS[:-1]]), "split"), "heldout-scores")
+    val = held.filter(F.col("split") == F.lit("validation")).select("SCORE", "IS_DELAYED")
     threshold = E.chosen_threshold(E.best_threshold(E.validation_metrics(E.threshold_sweep(val, E.exact_candidates(val)))))
-    test = M.score(keyed.filter(F.col("split") == F.lit("test")), model)
-    return E.predict(test, threshold)
+    return E.predict(held.filter(F.col("split") == F.lit("test")), threshold)
 
 
 def classify_flights(spark: SparkSession, data_dir: str) -> DataFrame:

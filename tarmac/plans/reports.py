@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.functions.columns import DELAY_CAUSES
 from tarmac.operators import monthly as MO
@@ -50,6 +51,12 @@ SELECT * FROM ({DELAYS_BY_ROUTE_SQL}) ORDER BY avg_delay_min DESC, ORIGIN, DEST
 """
 
 
+def route_delay_report_min_flights(spark: SparkSession, data_dir: str, min_flights: int = 10) -> DataFrame:
+    """Mean departure delay of every route with ``min_flights`` flights or more, worst first."""
+    routes = R.delays_by_route(clean_input(spark, data_dir))
+    return routes.filter(F.col("total_flights") >= F.lit(min_flights)).orderBy(F.desc("avg_delay_min"), "ORIGIN", "DEST")
+
+
 def delays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of year (NULL date its own group): mean departure delay and flights."""
     return R.delays_by_month(clean_input(spark, data_dir))

@@ -33,7 +33,8 @@ def layer_path(root: str, layer: str, name: str) -> str:
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df``.
 
-    Overwrite is all-or-nothing per job: nothing of an earlier run remains.
+    Nothing of an earlier run remains. The old files go before the new ones are written, so a write
+    that fails leaves neither.
     """
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":

@@ -7,8 +7,9 @@ job resumes where it left off with no row lost or counted twice.
 * ``start_monthly_summary`` keeps the per-month delay summary current. Month
   of year reopens every January, so there is no watermark: the state is at
   most twelve groups of running sums, and a late row simply updates its
-  month. After every micro-batch the complete summary replaces the output
-  table (an idempotent overwrite, safe to replay).
+  month. After every micro-batch the rows of all months replace the earlier
+  ones, one ``month=<m>`` folder each (safe to replay). They are written
+  aside first, so a write that fails leaves the last summary readable.
 * ``start_month_partitions`` cleans and labels arriving rows and appends them
   to ``month=<m>`` partitions through the file sink, whose commit log makes
   each batch land exactly once; earlier rows of a month are never erased.
@@ -23,7 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.functions.columns import mean2
 from tarmac.operators.prepare import attribute_cause, label_delay, require_fields
 from tarmac.schema import FLIGHT_ARRIVALS
-from tarmac.sources.layers import write_table
 
 
 def arrivals_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,13 +44,19 @@ def summary_of_stream(stream: DataFrame, date_col: str = "FL_DATE") -> DataFrame
     )
 
 
+def publish_summary(summary: DataFrame, output: str) -> None:
+    """Replace the months in ``summary``; the only shuffle after the stateful stage is of its twelve rows."""
+    writer = summary.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("month").parquet(output)
+
+
 def start_monthly_summary(
     stream: DataFrame, output: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Start the summary job: after each micro-batch the complete summary replaces ``output``."""
+    """Start the summary job: after each micro-batch ``publish_summary`` replaces ``output``."""
 
     def publish(batch: DataFrame, _epoch: int) -> None:
-        write_table(batch.coalesce(1), output)
+        publish_summary(batch, output)
 
     writer = (
         summary_of_stream(stream)
@@ -69,11 +75,21 @@ def labelled_rows(stream: DataFrame, date_col: str = "FL_DATE") -> DataFrame:
 
 
 def start_month_partitions(
-    stream: DataFrame, output: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    files_per_month: int = 4,
 ) -> StreamingQuery:
-    """Start the partition job: labelled rows appended to ``output/month=<m>/`` exactly once."""
+    """Start the partition job: labelled rows appended to ``output/month=<m>/`` exactly once.
+
+    Each micro-batch adds ``files_per_month`` files to a month at most.
+    """
+    rows = labelled_rows(stream)
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_month))
     writer = (
-        labelled_rows(stream)
+        rows.repartition(12 * files_per_month, "month", salt)
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("month")

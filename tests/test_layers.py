@@ -8,8 +8,9 @@ from tarmac import schema as S
 from tarmac.operators.monthly import write_by_month
 from tarmac.operators.prepare import clean_flights
 from tarmac.plans import jobs as J
+from tarmac.sources.csv_files import ingest_lines
 from tarmac.sources.layers import CLEAN, CURATED, layer_path, read_layer, read_table, write_layer, write_table
-from tarmac.sources.tables import read_flight_records, table_path
+from tarmac.sources.tables import read_csv_lines, read_flight_records, table_path
 from tests.fixtures import edge_flights
 
 
@@ -115,17 +116,46 @@ def test_jobs_with_csv_layers_equal_parquet_layers(spark, odd, workdir):
     assert [tuple(r) for r in summary_pq] == [tuple(r) for r in summary_csv]
 
 
-def test_month_partitions_with_bounded_files(spark, sf001, workdir):
-    clean = clean_flights(read_flight_records(spark, sf001))
-    plain = layer_path(workdir, CURATED, "plain")
-    salted = layer_path(workdir, CURATED, "salted")
-    write_by_month(clean, plain)
-    write_by_month(clean, salted, files_per_month=3)
-    a = read_table(spark, plain, S.MONTH_PARTITIONED_FLIGHTS)
-    b = read_table(spark, salted, S.MONTH_PARTITIONED_FLIGHTS)
-    assert rows_of(a) == rows_of(b)
-    for month_dir in Path(salted).glob("month=*"):
-        assert 1 <= len(list(month_dir.glob("part-*"))) <= 3
+def test_busy_month_is_split_over_files(spark, sf01, workdir):
+    clean = clean_flights(read_flight_records(spark, sf01))
+    busy = clean.repartition(12).withColumn("FL_DATE", F.when(F.col("FL_NUMBER") % 3 == 0, F.lit("2020-01-05").cast("date")).otherwise(F.col("FL_DATE")))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "128k")
+    try:
+        write_by_month(busy, workdir)
+    finally:
+        spark.conf.set(size, before)
+    files = {p.name: len(list(p.glob("part-*"))) for p in Path(workdir).glob("month=*")}
+    assert files["month=1"] > 2 and sum(files.values()) < 12 * 12
+    assert read_table(spark, workdir, S.MONTH_PARTITIONED_FLIGHTS).count() == busy.filter("FL_DATE is not null").count()
+
+
+def test_random_split_holds_when_scans_are_cut_differently(spark, sf01, workdir):
+    write_layer(clean_flights(read_flight_records(spark, sf01)).repartition(3), workdir, CLEAN, J.CLEAN_TABLE)
+    sets, setting = [], "spark.sql.files.minPartitionNum"
+    for splits in ("1", "40"):
+        spark.conf.set(setting, splits)
+        clean = read_layer(spark, workdir, CLEAN, J.CLEAN_TABLE, S.CLEAN_FLIGHTS)
+        place = F.struct("_metadata.file_path", "_metadata.row_index")
+        split = J.model_input(clean.withColumn("place", place), "random")
+        sets.append({tuple(r["place"]): r["split"] for r in split.select("place", "split").collect()})
+    spark.conf.unset(setting)
+    assert sets[0] == sets[1] and len(sets[0]) == clean.count()
+
+
+def test_reports_from_csv_files_use_validated_rows(spark, sf001, workdir):
+    lines = read_csv_lines(spark, sf001)
+    raw = lines.groupBy("FILE_NAME").agg(F.sort_array(F.collect_list(F.struct("LINE_NO", "LINE"))).alias("lines"))
+    raw.select("FILE_NAME", F.array_join("lines.LINE", "\n")).repartition("FILE_NAME").write.partitionBy("FILE_NAME").text(f"{workdir}/csv")
+    J.run_reports(spark, f"{workdir}/csv", f"{workdir}/lake", raw_format="csv")
+    rows, rejects = ingest_lines(lines, f"{workdir}/ingested")
+    clean = read_layer(spark, f"{workdir}/lake", CLEAN, J.CLEAN_TABLE, S.CLEAN_FLIGHTS)
+    assert rows_of(clean) == rows_of(clean_flights(rows.select(*S.FLIGHT_RECORDS.fieldNames())))
+    quarantine = spark.read.parquet(f"{workdir}/lake/raw/flights_ingested").filter("kind = 'reject'")
+    assert sorted(r["LINE"] for r in quarantine.collect()) == sorted(r["LINE"] for r in rejects.collect())
+    report = read_layer(spark, f"{workdir}/lake", CURATED, "delays_by_airline")
+    assert report.filter("isnan(avg_dep_delay_min)").count() == 0
 
 
 def test_scratch_outputs_live_under_the_shared_folder(spark):

@@ -1,10 +1,12 @@
 """Streaming jobs over landing files equal the batch result, across stops and restarts."""
 
+import pytest
+from pyspark.sql import functions as F
 
 from tarmac.operators.monthly import monthly_summary
 from tarmac.operators.prepare import clean_flights
 from tarmac.schema import FLIGHT_ARRIVALS
-from tarmac.streaming.monthly import arrivals_stream, start_month_partitions, start_monthly_summary
+from tarmac.streaming.monthly import arrivals_stream, publish_summary, start_month_partitions, start_monthly_summary
 from tests.fixtures import edge_arrivals, edge_flights
 
 # Deliveries of the edge flights: two January rows, then the rest, then a late January row.
@@ -21,9 +23,23 @@ def deliver_and_run(spark, workdir, start):
     return output
 
 
+def read_summary(spark, output):
+    return spark.read.parquet(output).select("month", "avg_dep_delay", "avg_arr_delay", "total_flights").orderBy("month").collect()
+
+
+def test_failed_publish_keeps_the_last_summary(spark, workdir):
+    summary = monthly_summary(clean_flights(edge_flights(spark)))
+    publish_summary(summary, f"{workdir}/out")
+    before = read_summary(spark, f"{workdir}/out")
+    broken = summary.withColumn("total_flights", F.expr("if(month = 12, raise_error('stopped'), total_flights)").cast("bigint"))
+    with pytest.raises(Exception, match="stopped"):
+        publish_summary(broken, f"{workdir}/out")
+    assert read_summary(spark, f"{workdir}/out") == before
+
+
 def test_stream_summary_equals_batch(spark, workdir):
     output = deliver_and_run(spark, workdir, start_monthly_summary)
-    got = [tuple(r) for r in spark.read.parquet(output).orderBy("month").collect()]
+    got = [tuple(r) for r in read_summary(spark, output)]
     want = [tuple(r) for r in monthly_summary(clean_flights(edge_flights(spark))).collect()]
     assert got == want == [(1, 30.33, 28.33, 3), (2, 17.5, 32.5, 2), (12, 90.0, 85.0, 1)]
 
