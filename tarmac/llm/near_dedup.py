@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import words
@@ -148,19 +148,21 @@ def components(links: DataFrame) -> DataFrame:
     smaller ones and the document itself, until no link changes. All links then lead to the smallest.
     """
 
-    def state(edges: DataFrame):
-        return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    def written(edges: DataFrame) -> tuple[DataFrame, dict]:
+        """The links as written, with their number and a checksum taken on the way."""
+        seen = Observation()
+        checksum = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        edges = materialize(edges.observe(seen, F.count(F.lit(1)).alias("n"), checksum.alias("sum")), "links")
+        return edges, seen.get
 
-    edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    before = state(edges)
-    while before[0]:
+    edges, before = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
+    while before["n"]:
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         edges = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
         edges = edges.join(smallest, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(smallest).distinct()
-        edges = materialize(edges, "links")
-        now = state(edges)
+        edges, now = written(edges)
         if now == before:
             break
         before = now
