@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.plans import model as MD
+from tarmac.plans import reports as RP
 from tarmac.operators import evaluate as E
 from tarmac.operators import model as M
 
@@ -119,3 +121,14 @@ def test_approx_candidates_within_rank_error(spark):
     for i, t in enumerate(got, start=1):
         rank = int(np.searchsorted(ordered, t, side="right"))
         assert abs(rank - math.ceil(i * n / 40)) <= 0.002 * n
+
+
+def test_strength_sweep_and_route_minimum(spark, sf001):
+    sweep = MD.weights_strength_sweep(spark, sf001, (50.0, 500.0)).collect()
+    best = MD.best_threshold(spark, sf001).first()
+    assert [r.strength for r in sweep if r.strength == 50 and abs(r.threshold - best.threshold) < 1e-9 and r.balanced_accuracy == best.balanced_accuracy]
+    assert [r.chosen for r in sweep].count(True) == 1
+    routes = {(r.ORIGIN, r.DEST): r.total_flights for r in RP.delays_by_route(spark, sf001).collect()}
+    wanted = RP.route_delay_report_min_flights(spark, sf001, 3).collect()
+    assert {(r.ORIGIN, r.DEST) for r in wanted} == {k for k, n in routes.items() if n >= 3}
+    assert [r.avg_delay_min for r in wanted] == sorted((r.avg_delay_min for r in wanted), reverse=True)
