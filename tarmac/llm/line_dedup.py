@@ -33,7 +33,7 @@ def line_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     found = [xxhash.xxh3_64_intdigest("\n".join(lines[i] for i in run)) for run in runs]
                     yield pa.RecordBatch.from_pydict(
                         {
-                            "doc_id": np.full(len(runs), doc),
+                            "doc_id": pa.array([doc] * len(runs), pa.int64()),
                             "first": np.array([x[0] for x in runs], np.int64),
                             "last": np.array([x[-1] for x in runs], np.int64),
                             "hash": np.array(found, np.uint64).view(np.int64),

@@ -22,12 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm import words
 from tarmac.llm.tables import read_documents
 from tarmac.sources.layers import materialize
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR = 0
-BATCH_TOKENS = 1 << 20
 IDS = "<u4"
 
 # How the tokenizer splits a text before it merges bytes.
@@ -52,14 +52,13 @@ def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
         own = encoder(tokenizer)
         end, part, start = np.array([SEPARATOR], IDS), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                ids = [np.concatenate([np.array(own.encode_ordinary(x or ""), IDS), end]) for x in rows.column(1).to_pylist()]
+            for rows in words.slices(batch, "text"):
+                ids = [np.concatenate([np.array(own.encode_ordinary(x.as_py() or ""), IDS), end]) for x in rows.column("text")]
                 sizes = np.array([len(x) for x in ids], np.int64)
                 starts = start + np.cumsum(sizes) - sizes
                 start += int(sizes.sum())
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(np.full(len(ids), part), pa.int32()), pa.array(starts), pa.array([x.tobytes() for x in ids], pa.binary())],
+                    [rows.column("doc_id"), pa.array(np.full(len(ids), part), pa.int32()), pa.array(starts), pa.array([x.tobytes() for x in ids], pa.binary())],
                     ["doc_id", "part", "part_start", "ids"],
                 )
 
@@ -82,26 +81,31 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, with_id
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, part, part_start, raw in zip(*(x.to_pylist() for x in batch.columns)):
-                ids = np.frombuffer(raw, IDS)
-                place = offsets[part] + part_start
-                edges = np.arange(length - place % length, len(ids), length)
-                edges = np.concatenate([[0], edges, [len(ids)]])
-                for first in range(0, len(edges) - 1, max(1, BATCH_TOKENS // length)):
-                    some = edges[first : first + max(1, BATCH_TOKENS // length) + 1]
-                    pieces = [ids[a:b] for a, b in zip(some, some[1:])]
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "doc_id": np.full(len(pieces), doc),
-                            "start": some[:-1],
-                            "length": np.diff(some),
-                            "doc_tokens": np.full(len(pieces), len(ids)),
-                            "sequence_id": (place + some[:-1]) // length,
-                            "offset": (place + some[:-1]) % length,
-                            "ids_crc32": np.array([zlib.crc32(x.tobytes()) for x in pieces], np.int64),
-                            "ids": pa.array([x.astype(np.int32) if with_ids else None for x in pieces], pa.list_(pa.int32())),
-                        }
-                    )
+            bounds, data = words.value_bytes(batch.column("ids").cast(pa.large_binary()))
+            begins, sizes = bounds[:-1] // 4, np.diff(bounds) // 4
+            part = np.array([offsets[x] for x in batch.column("part").to_pylist()], np.int64)
+            places = part + batch.column("part_start").to_numpy()
+            pieces = (places + sizes - 1) // length - places // length + 1
+            row = np.repeat(np.arange(batch.num_rows), pieces)
+            nth = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            # A document's first piece starts with it, the others where a sequence does.
+            start = np.where(nth == 0, 0, nth * length - places[row] % length)
+            edges = np.append(begins[row] + start, bounds[-1] // 4)
+            ids = pa.nulls(len(row), pa.list_(pa.int32()))
+            if with_ids:
+                ids = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(data.view(np.int32)))
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": batch.column("doc_id").take(pa.array(row)),
+                    "start": start,
+                    "length": np.diff(edges),
+                    "doc_tokens": sizes[row],
+                    "sequence_id": (places[row] + start) // length,
+                    "offset": (places[row] + start) % length,
+                    "ids_crc32": np.array([zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(edges, edges[1:])], np.int64),
+                    "ids": ids,
+                }
+            )
 
     return tokens.mapInArrow(
         cut,

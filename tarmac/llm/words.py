@@ -34,9 +34,13 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row offsets (one more than rows) and the UTF-8 bytes they point into; a null text has no bytes."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return value_bytes(texts.cast(pa.large_string()).fill_null(""))
+
+
+def value_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row offsets and the bytes they point into, of a large string or large binary column without nulls."""
+    offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    data = np.frombuffer(values.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     return offsets - offsets[0], data
 
 
