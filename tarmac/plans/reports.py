@@ -16,6 +16,9 @@ from tarmac.plans.sqltext import mean2, rate2
 # Month of year checked by the month-slice query.
 SLICE_MONTH = 7
 
+# Routes with fewer flights say little about a usual delay.
+MIN_FLIGHTS = 10
+
 
 def delays_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airline: mean departure and arrival delay and flights, worst first."""
@@ -51,12 +54,17 @@ SELECT * FROM ({DELAYS_BY_ROUTE_SQL}) ORDER BY avg_delay_min DESC, ORIGIN, DEST
 """
 
 
-def route_delay_report_min_flights(spark: SparkSession, data_dir: str, min_flights: int = 10) -> DataFrame:
+def route_delay_report_min_flights(spark: SparkSession, data_dir: str, min_flights: int = MIN_FLIGHTS) -> DataFrame:
     """Mean departure delay of every route with ``min_flights`` flights or more, worst first."""
     routes = R.delays_by_route(clean_input(spark, data_dir))
     return routes.filter(F.col("total_flights") >= F.lit(min_flights)).orderBy(F.desc("avg_delay_min"), "ORIGIN", "DEST")
 
 
+ROUTE_DELAY_REPORT_MIN_FLIGHTS_SQL = f"""
+SELECT * FROM ({DELAYS_BY_ROUTE_SQL}) WHERE total_flights >= {MIN_FLIGHTS} ORDER BY avg_delay_min DESC, ORIGIN, DEST
+"""
+
+
 def delays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of year (NULL date its own group): mean departure delay and flights."""
     return R.delays_by_month(clean_input(spark, data_dir))

@@ -19,6 +19,7 @@ ROW_PLANS = [
     (RP.delays_by_airline, RP.DELAYS_BY_AIRLINE_SQL, True),
     (RP.delays_by_route, RP.DELAYS_BY_ROUTE_SQL, False),
     (RP.top_routes, RP.TOP_ROUTES_SQL, True),
+    (RP.route_delay_report_min_flights, RP.ROUTE_DELAY_REPORT_MIN_FLIGHTS_SQL, True),
     (RP.delays_by_month, RP.DELAYS_BY_MONTH_SQL, True),
     (RP.delays_by_cause, RP.DELAYS_BY_CAUSE_SQL, True),
     (RP.monthly_summary, RP.MONTHLY_SUMMARY_SQL, True),
