@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +29,7 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-NUMBER = re.compile(r"(?<![\w.,-])[0-9](?:[ ./-]?[0-9]){6,}+(?![\w])")
+NUMBER = re.compile(r"(?<![\w.,-])[0-9](?:[ ./-]?[0-9]){6,}+(\w?)")
 HANDLE = re.compile(r"@[^\s@<>\"',;]+")
 
 ROUNDS = 3
@@ -77,13 +79,15 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
     """Numbers of seven digits or more and handles with an @ that overlap no base span."""
-    found = [m.span() for m in NUMBER.finditer(text)]
+    found = [m.span() for m in NUMBER.finditer(text) if not m[1]]
     for m in HANDLE.finditer(text):
         start = m.start()
         while start and text[start - 1] in LOCAL:
             start -= 1
         found.append((start, m.end()))
-    return [(a, b) for a, b in found if all(b <= c or d <= a for _, c, d in taken)]
+    taken = sorted((a, b) for _, a, b in taken)
+    starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max, initial=0))
+    return [(a, b) for a, b in found if reach[bisect_left(starts, b)] <= a]
 
 
 def _context(text: str, start: int) -> str | None:
