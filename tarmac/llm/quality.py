@@ -117,9 +117,12 @@ def features(counts: pd.DataFrame) -> np.ndarray:
 
 
 def fit_quality(statistics: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> boosting.Trees | None:
-    """Trees fitted on labelled documents; None without labels of both kinds."""
+    """Trees fitted on the ``max_labelled`` labelled documents with the smallest hashes; None without labels of both kinds."""
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = statistics.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).toPandas()
+    known = materialize(statistics.join(known, "doc_id"), "quality-labelled")
+    # Hashes are spread evenly, so the sample lies below this bound; the other rows stay out of the sort.
+    bound = min(int(-(2**63) + 1.5 * max_labelled / max(known.count(), 1) * 2**64), 2**63 - 1)
+    sample = known.where(F.xxhash64("doc_id") <= bound).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).toPandas()
     if sample["quality"].nunique() < 2:
         return None
     return boosting.fit(features(sample), sample["quality"].to_numpy(float), list(FEATURES.values()))
