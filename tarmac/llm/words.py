@@ -11,23 +11,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 512 << 10
 LONG_WORD = 256
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts hold about ``limit`` bytes; a longer text has a run of its own."""
-    sizes = np.zeros(batch.num_rows, np.int64)
-    offsets, _ = text_bytes(batch.column(column))
-    sizes[:] = np.diff(offsets)
     start, held = 0, 0
-    for i, size in enumerate(sizes):
+    for i, size in enumerate(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()):
         if held and held + size > limit:
             yield batch.slice(start, i - start)
             start, held = i, 0
-        held += int(size)
+        held += size
     if start < batch.num_rows:
         yield batch.slice(start)
 
