@@ -193,6 +193,26 @@ def test_repeated_lines_go(spark):
     assert got == {1: (rows[0][1], 0), 2: ("other end", 5), 3: ("short\ntext", 0), 4: (None, 0), 5: ("", 0)}
 
 
+def test_long_passages_go_from_within_lines(spark):
+    random = np.random.default_rng(4)
+    own = iter(f"w{i}" for i in random.permutation(100_000))
+
+    def some(n):
+        return " ".join(next(own) for _ in range(n))
+
+    short, whole = [some(51) for _ in range(40)], some(60)
+    texts = [f"{some(7)} {x} {some(30)}" for x in short] + [whole]
+    first = len(texts)
+    texts += [f"{some(25)} {x.replace(' ', chr(10), 1)} {some(3)}" for x in short] + [whole, f"é {some(5)}\n{whole}\n{some(5)}"]
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    got = {r.doc_id: r.text for r in rows}
+    assert [got[i] for i in range(first)] == texts[:first]
+    for i, x in enumerate(short):
+        old, left = words(texts[first + i]), words(got[first + i])
+        assert left[:25] == old[:25] and left[-3:] == old[-3:] and len(set(left) & set(words(x))) <= 51 - line_dedup.RUN_WORDS
+    assert got[len(texts) - 2] == "" and got[len(texts) - 1] == texts[-1].replace(f"{whole}\n", "")
+
+
 def test_held_out_languages(spark, sf01):
     docs = {r.doc_id: r.lang for r in read_documents(spark, sf01).collect()}
     found = [r for r in language.document_languages(spark, sf01).collect() if r.held_out]
