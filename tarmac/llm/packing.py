@@ -10,6 +10,7 @@ end. A window that crosses documents or partitions is described by one record fo
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -36,10 +37,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @lru_cache(maxsize=2)
 def encoder(ranks: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a rank file; strings that name special tokens are ordinary text."""
+    """The byte-level tokenizer of a rank file, with the added tokens that the JSON file of the same name lists."""
     with open(ranks, "rb") as lines:
         pairs = [line.split() for line in lines]
-    return tiktoken.Encoding(ranks, pat_str=SPLIT, mergeable_ranks={base64.b64decode(k): int(v) for k, v in pairs}, special_tokens={})
+    with open(os.path.splitext(ranks)[0] + ".json", encoding="utf-8") as whole:
+        added = {x["content"]: x["id"] for x in json.load(whole)["added_tokens"]}
+    return tiktoken.Encoding(ranks, pat_str=SPLIT, mergeable_ranks={base64.b64decode(k): int(v) for k, v in pairs}, special_tokens=added)
 
 
 def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -53,7 +56,7 @@ def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
         end, part, start = np.array([SEPARATOR], IDS), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in words.slices(batch, "text"):
-                ids = [np.concatenate([np.array(own.encode_ordinary(x.as_py() or ""), IDS), end]) for x in rows.column("text")]
+                ids = [np.concatenate([np.array(own.encode(x.as_py() or "", allowed_special="all"), IDS), end]) for x in rows.column("text")]
                 sizes = np.array([len(x) for x in ids], np.int64)
                 starts = start + np.cumsum(sizes) - sizes
                 start += int(sizes.sum())

@@ -14,7 +14,7 @@ from tarmac.llm import boosting, chat, exact_dedup, fuse_filter, language, line_
 from tarmac.llm.tables import CONVERSATIONS, DOCUMENTS, LABELS, read_documents
 
 LONG = "una palabra muy larga " * 20_000
-TEXTS = [None, "", " \n\t", "one", "One", "two words", "a b c d e", "a b c d e f", "A b c d e f", "x" * 5_000, LONG, LONG + "fin", "é ü ß\nñ"]
+TEXTS = [None, "", " \n\t", "one", "One", "two words", "a b c d e", "a b c d e f", "A b c d e f", "x" * 5_000, LONG, LONG + "fin", "é ü ß\nñ", "one <|endoftext|> two  <|endoftext|><|endoftext|>\n<|endoftext"]
 
 
 @pytest.fixture(scope="module")
@@ -147,7 +147,7 @@ def test_shards_are_exact_and_repeatable(docs):
     for r in rows.collect():
         slots[r.shard].append(r.slot)
     assert all(sorted(x) == list(range(len(x))) for x in slots.values())
-    assert sorted(map(len, slots.values())) == [3, 3, 3, 4]
+    assert sorted(map(len, slots.values())) == [3, 3, 4, 4]
     drawn = sharding.draw_counts([10, 0, 25, 7], 5, 1)
     assert drawn.sum(axis=1).tolist() == [10, 0, 25, 7] and sorted(drawn.sum(axis=0).tolist()) == [8, 8, 8, 9, 9]
 
