@@ -5,7 +5,7 @@ pattern. They are the seeds of a search for others: the two words before an iden
 context, and contexts and identifiers form a graph. A context is trusted as far as the different
 identifiers in it are known ones of one kind, an identifier as far as its contexts are trusted, and
 both are worked out in turns. Numbers and handles of no fixed form count as personal data once
-they are trusted, wherever they occur.
+they are trusted, wherever they occur, and so does a known identifier written in another form.
 """
 
 from __future__ import annotations
@@ -96,6 +96,11 @@ def _context(text: str, start: int) -> str | None:
     return " ".join(before[-2:]) if before else None
 
 
+def _name(kind: str | None, text: str) -> str:
+    """An identifier without the signs that its spellings differ in; the dots of an IP address tell it from a number."""
+    return text if kind == "ip" else re.sub(r"[^\w@]", "", text).lower()
+
+
 def find_spans(docs: DataFrame) -> DataFrame:
     """doc_id and all base spans (with a kind) and candidates (without) of each text; null counts as empty."""
 
@@ -107,17 +112,18 @@ def find_spans(docs: DataFrame) -> DataFrame:
                 text = value.as_py() or ""
                 base = base_spans(text)
                 spans = base + [(None, *x) for x in candidates(text, base)]
-                rows.append([(k, a, b, _context(text, a), re.sub(r"[^\w@]", "", text[a:b]).lower()) for k, a, b in spans])
+                rows.append([(k, a, b, _context(text, a), _name(k, text[a:b])) for k, a, b in spans])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(item))], ["doc_id", "spans"])
 
     return docs.select("doc_id", "text").mapInArrow(find, f"doc_id bigint, spans {SPANS}")
 
 
 def trusted_names(occurrences: DataFrame) -> DataFrame:
-    """(name, kind) of unseen identifiers whose contexts are trusted, from (context, name, kind) with null for unseen."""
+    """(name, kind) of the known identifiers and of unseen ones whose contexts are trusted, from (context, name, kind) with null for unseen."""
     graph = occurrences.where("context is not null").groupBy("context", "name").agg(F.max("kind").alias("seed"))
     graph = materialize(graph, "private-graph")
-    known = graph.where("seed is not null").select("name", F.col("seed").alias("kind"), F.lit(1.0).alias("trust")).distinct()
+    known = occurrences.where("kind is not null").groupBy("name").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("trust"))
+    known = materialize(known, "private-known")
     size = graph.groupBy("context").agg(F.count("*").alias("names"))
     found = None
     for _ in range(ROUNDS):
@@ -142,7 +148,7 @@ def trusted_names(occurrences: DataFrame) -> DataFrame:
             .select("name", "best.kind", "best.trust")
         )
         found = materialize(found.join(known.select("name"), "name", "left_anti"), "private-found")
-    return found.where(F.col("trust") >= TRUSTED).select("name", "kind")
+    return known.unionByName(found.where(F.col("trust") >= TRUSTED)).select("name", "kind")
 
 
 def private_spans(docs: DataFrame) -> DataFrame:

@@ -186,6 +186,13 @@ def test_private_data_in_trusted_contexts(spark):
     assert [tuple(x) for x in got[92].base] == [(5, 1, 18), (35, 2, 43)]
 
 
+def test_known_numbers_in_other_forms(spark):
+    # Invented numbers.
+    rows = [(1, "+1 555 010 1000"), (2, "ring 1 555 010 1000 now"), (3, "from 192.168.100.10"), (4, "order 19216810010"), (5, "order 1 555 010 1001")]
+    got = {r.doc_id: [tuple(x) for x in r.spans] for r in private_data.private_spans(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {1: [(0, 4, 15)], 2: [(5, 4, 19)], 3: [(5, 2, 19)], 4: [], 5: []}
+
+
 def test_repeated_lines_go(spark):
     shared = "first shared line\nsecond shared line\n\nthird shared line\nfourth shared line"
     rows = [(1, f"own start\n{shared}\nown end"), (2, f"{shared}\nother end"), (3, "short\ntext"), (4, None), (5, "")]
