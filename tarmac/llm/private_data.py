@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, card numbers and phone numbers of the usual form
 pattern. They are the seeds of a search for others: the two words before an identifier are its
 context, and contexts and identifiers form a graph. A context is trusted as far as the different
 identifiers in it are known ones of one kind, an identifier as far as its contexts are trusted, and
-both are worked out in turns. Numbers and handles of no fixed form count as personal data once
-they are trusted, wherever they occur, and so does a known identifier written in another form.
+both are worked out in turns until no other one becomes trusted. Numbers and handles of no fixed
+form count as personal data once they are trusted, wherever they occur, and so does a known
+identifier written in another form.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBER = re.compile(r"(?<![\w.,-])[0-9](?:[ ./-]?[0-9]){6,}+(\w?)")
 HANDLE = re.compile(r"@[^\s@<>\"',;]+")
 
-ROUNDS = 3
 TRUSTED = 0.8
 LEAST_SEEDS = 5  # different known identifiers that a context needs
 CONTEXT_CHARS = 80
@@ -125,8 +125,9 @@ def trusted_names(occurrences: DataFrame) -> DataFrame:
     known = occurrences.where("kind is not null").groupBy("name").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("trust"))
     known = materialize(known, "private-known")
     size = graph.groupBy("context").agg(F.count("*").alias("names"))
-    found = None
-    for _ in range(ROUNDS):
+    found = trusted = None
+    before, count = -1, 0
+    while count > before:
         held = known if found is None else known.unionByName(found)
         contexts = (
             graph.join(held, "name")
@@ -136,6 +137,7 @@ def trusted_names(occurrences: DataFrame) -> DataFrame:
             .select("context", "kind", (F.col("sum") / F.col("names")).alias("trust"), "seeds")
             .where((F.col("trust") >= TRUSTED) & (F.col("seeds") >= LEAST_SEEDS))
         )
+        contexts = materialize(contexts, "private-contexts")
         # Several trusted contexts support each other; of two kinds the better supported one stays.
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6)))))
         found = (
@@ -148,6 +150,12 @@ def trusted_names(occurrences: DataFrame) -> DataFrame:
             .select("name", "best.kind", "best.trust")
         )
         found = materialize(found.join(known.select("name"), "name", "left_anti"), "private-found")
+        now = contexts.select(F.lit("context").alias("what"), F.col("context").alias("value"), "kind").unionByName(
+            found.where(F.col("trust") >= TRUSTED).select(F.lit("name").alias("what"), F.col("name").alias("value"), "kind")
+        )
+        # All that was ever trusted, so that a name between two kinds does not keep the search going.
+        trusted = materialize(now if trusted is None else trusted.unionByName(now).distinct(), "private-trusted")
+        before, count = count, trusted.count()
     return known.unionByName(found.where(F.col("trust") >= TRUSTED)).select("name", "kind")
 
 

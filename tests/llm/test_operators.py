@@ -193,6 +193,14 @@ def test_known_numbers_in_other_forms(spark):
     assert got == {1: [(0, 4, 15)], 2: [(5, 4, 19)], 3: [(5, 2, 19)], 4: [], 5: []}
 
 
+def test_private_data_through_a_chain_of_contexts(spark):
+    # Invented numbers: each context is trusted only once the last number of the one before it is.
+    texts = [f"chain{k} code +1 555 {k:03} {1000 + i}" for k in range(7) for i in range(5)]
+    texts += [f"chain{k} code 77700{j:03}" for k in range(7) for j in (k, k + 1) if j]
+    found = private_data.private_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert all(len(r.spans) == 1 for r in found.collect())
+
+
 def test_repeated_lines_go(spark):
     shared = "first shared line\nsecond shared line\n\nthird shared line\nfourth shared line"
     rows = [(1, f"own start\n{shared}\nown end"), (2, f"{shared}\nother end"), (3, "short\ntext"), (4, None), (5, "")]
