@@ -4,6 +4,10 @@ The budget runs down the tree in proportion to the weights. A node can take no m
 documents hold, read ``max_epochs`` times; what it cannot take goes to its siblings first, and to
 the siblings of its parent only when those are full too. Each leaf then reads its documents in a
 new random order every epoch until its budget is used up, so the last epoch is a prefix.
+
+Without a given budget the mix is the smallest one that reads every document at least once at the target
+weights; short sources are repeated. Where ``max_epochs`` is too few for the weights, the mix comes as near
+as it allows.
 """
 
 from __future__ import annotations
@@ -36,13 +40,13 @@ class Mix:
 
     domains: Mapping[str, float]
     languages: Mapping[str, float]
-    sources: Mapping[str, float]
-    share: float  # tokens to select, as a share of the tokens there are
+    sources: Mapping[str, float] | None  # None: in proportion to the tokens they hold
+    share: float | None  # tokens to select, as a share of the tokens there are; None: as many as reading every document takes
     max_epochs: int
 
 
 UPSAMPLED = Mix({"web": 5, "reference": 3, "forum": 2}, {"en": 5, "de": 2, "fr": 2, "es": 1}, {}, share=1.0, max_epochs=4)
-ONE_EPOCH = Mix(UPSAMPLED.domains, UPSAMPLED.languages, {}, share=0.9, max_epochs=1)
+EVERY_DOCUMENT = Mix(UPSAMPLED.domains, UPSAMPLED.languages, None, share=None, max_epochs=4)
 
 
 def fill(budget: float, weights: Mapping[str, float], room: Mapping[str, float]) -> dict[str, float]:
@@ -62,18 +66,34 @@ def fill(budget: float, weights: Mapping[str, float], room: Mapping[str, float])
 
 def allocate(tokens: Mapping[tuple, int], mix: Mix) -> dict[tuple, float]:
     """The token budget of every leaf (domain, language, source), from the tokens it holds."""
-    weights = [mix.domains, mix.languages, mix.sources]
+
+    def members(leaves: Mapping[tuple, int], level: int) -> tuple[dict[str, dict], Mapping[str, float], dict[str, float]]:
+        found: dict[str, dict] = {}
+        for path, held in leaves.items():
+            found.setdefault(path[level], {})[path] = held
+        sums = {k: sum(v.values()) for k, v in found.items()}
+        weights = [mix.domains, mix.languages, mix.sources][level]
+        return found, sums if weights is None else weights, {k: mix.max_epochs * x for k, x in sums.items()}
+
+    def needed(leaves: Mapping[tuple, int], level: int) -> float:
+        """The smallest budget that gives every leaf of some weight as much as it holds."""
+        if level == len(LEVELS):
+            return sum(leaves.values())
+        found, weights, room = members(leaves, level)
+        wanted = {k: weights.get(k, 1) for k in found if weights.get(k, 1) > 0}
+        scale = max((needed(found[k], level + 1) / w for k, w in wanted.items()), default=0)
+        return sum(min(room[k], scale * w) for k, w in wanted.items())
 
     def share(budget: float, leaves: Mapping[tuple, int], level: int) -> dict[tuple, float]:
         if level == len(LEVELS):
             return dict.fromkeys(leaves, budget)
-        members: dict[str, dict] = {}
-        for path, held in leaves.items():
-            members.setdefault(path[level], {})[path] = held
-        given = fill(budget, weights[level], {k: mix.max_epochs * sum(v.values()) for k, v in members.items()})
-        return {path: b for k, v in members.items() for path, b in share(given[k], v, level + 1).items()}
+        found, weights, room = members(leaves, level)
+        given = fill(budget, weights, room)
+        return {path: b for k, v in found.items() for path, b in share(given[k], v, level + 1).items()}
 
-    return share(mix.share * sum(tokens.values()), tokens, 0)
+    # A little more than needed, so that rounding leaves no document out.
+    budget = needed(tokens, 0) * (1 + 1e-9) if mix.share is None else mix.share * sum(tokens.values())
+    return share(budget, tokens, 0)
 
 
 def token_estimate() -> Column:
@@ -126,7 +146,7 @@ def select_mix(docs: DataFrame, mix: Mix, seed: int = SEED) -> DataFrame:
     return read.where("times > 0").select("doc_id", F.explode(F.expr("sequence(0, times - 1)")).alias("epoch"), "tokens", *LEVELS)
 
 
-def mix_documents(docs: DataFrame, mix: Mix = ONE_EPOCH) -> DataFrame:
+def mix_documents(docs: DataFrame, mix: Mix = EVERY_DOCUMENT) -> DataFrame:
     """The documents as the mix reads them, with all their columns; one read in several epochs is repeated."""
     return docs.join(counted(select_mix(docs, mix).select("doc_id")), "doc_id").select(docs.columns)
 

@@ -158,11 +158,22 @@ def test_budget_goes_to_siblings_first():
     assert mixing.allocate(tokens, mix) == {("a", "x", "s"): 10, ("a", "y", "s"): 40, ("b", "x", "s"): 50}
 
 
+def test_every_document_is_read_at_the_target_weights():
+    languages = {"en": 60, "de": 16, "fr": 15, "es": 9}
+    tokens = {(d, x, f"src{i}"): n * (9 if i == 0 else 1) for d, names in mixing.DOMAINS.items() for i, _ in enumerate(names) for x, n in languages.items()}
+    given = mixing.allocate(tokens, mixing.EVERY_DOCUMENT)
+    assert all(held <= given[k] <= 4.001 * held for k, held in tokens.items())
+    for level, weights in enumerate((mixing.UPSAMPLED.domains, mixing.UPSAMPLED.languages)):
+        for name, weight in weights.items():
+            assert sum(b for k, b in given.items() if k[level] == name) / sum(given.values()) == pytest.approx(weight / 10)
+
+
 def test_mix_reads_prefixes(docs):
     read = mixing.select_mix(docs, mixing.UPSAMPLED).collect()
     times = Counter(r.doc_id for r in read)
     assert max(times.values()) <= 4 and all(0 <= r.epoch < times[r.doc_id] for r in read)
-    assert mixing.mix_documents(docs).columns == docs.columns
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns and {r.doc_id for r in mixed.collect()} == set(range(len(TEXTS)))
 
 
 def test_chats_read_back(spark):
