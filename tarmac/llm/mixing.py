@@ -17,13 +17,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import window as W
 
 from tarmac.llm.tables import counted, read_documents
+from tarmac.operators.ranks import running_totals, small, with_place
 from tarmac.sources.layers import materialize
 
 SEED = 7
-BUCKET_ROWS = 10_000
 LEVELS = ["domain", "language", "source"]
 
 # Sources by domain; any other source belongs to the domain "other".
@@ -108,13 +107,12 @@ def domain_of(source: Column) -> Column:
     return name
 
 
-def select_mix(docs: DataFrame, mix: Mix, seed: int = SEED) -> DataFrame:
-    """One row for each time a document is read: doc_id, epoch (from 0), tokens, domain, language, source.
+def epoch_order(epoch: Column, seed: int) -> Column:
+    """A random number for each document and epoch; an epoch is read in its order."""
+    return F.xxhash64(F.lit(seed), epoch.cast("int"), "doc_id").alias("order")
 
-    A null language or source is a name of its own, "none". ``docs`` has unique doc_id; an empty table
-    gives no rows.
-    """
-    spark = docs.sparkSession
+
+def _reads(docs: DataFrame, mix: Mix, seed: int) -> DataFrame:
     rows = docs.select(
         "doc_id",
         token_estimate().alias("tokens"),
@@ -123,32 +121,37 @@ def select_mix(docs: DataFrame, mix: Mix, seed: int = SEED) -> DataFrame:
         F.coalesce("source", F.lit("none")).alias("source"),
     )
     rows = materialize(rows, "mix-rows")
-    leaves = {tuple(r[c] for c in LEVELS): r for r in rows.groupBy(*LEVELS).agg(F.sum("tokens").alias("held"), F.count("*").alias("n")).collect()}
-    budgets = allocate({k: r.held for k, r in leaves.items()}, mix)
-    plan = []
-    for path, r in leaves.items():
-        epochs = int(budgets[path] // r.held)
-        plan.append((*path, epochs, int(budgets[path] - epochs * r.held), max(1, r.n // BUCKET_ROWS)))
-    plan = spark.createDataFrame(plan, "domain string, language string, source string, epochs int, rest bigint, buckets bigint")
-
-    # The last epoch's order is that of a random number; its prefix ends in one bucket of that order,
-    # and only that bucket is put in order row by row.
-    number = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epochs", "doc_id"), 11) / F.lit(float(1 << 53))
-    rows = rows.join(plan, LEVELS).withColumn("order", number).withColumn("bucket", F.floor(F.col("order") * F.col("buckets")))
-    before = W.Window.partitionBy(*LEVELS).orderBy("bucket").rowsBetween(W.Window.unboundedPreceding, -1)
-    sums = rows.groupBy(*LEVELS, "bucket").agg(F.sum("tokens").alias("sum")).withColumn("before", F.coalesce(F.sum("sum").over(before), F.lit(0)))
-    rows = rows.join(sums, [*LEVELS, "bucket"])
-    whole = F.col("before") + F.col("sum") <= F.col("rest")
-    split = ~whole & (F.col("before") < F.col("rest"))
-    running = W.Window.partitionBy(*LEVELS).orderBy("order", "doc_id").rowsBetween(W.Window.unboundedPreceding, -1)
-    last = rows.where(split).withColumn("more", (F.col("before") + F.coalesce(F.sum("tokens").over(running), F.lit(0)) < F.col("rest")).cast("int"))
-    read = rows.where(~split).withColumn("more", whole.cast("int")).unionByName(last).withColumn("times", F.col("epochs") + F.col("more"))
-    return read.where("times > 0").select("doc_id", F.explode(F.expr("sequence(0, times - 1)")).alias("epoch"), "tokens", *LEVELS)
-
-
-def mix_documents(docs: DataFrame, mix: Mix = EVERY_DOCUMENT) -> DataFrame:
-    """The documents as the mix reads them, with all their columns; one read in several epochs is repeated."""
-    return docs.join(counted(select_mix(docs, mix).select("doc_id")), "doc_id").select(docs.columns)
+    held = {tuple(r[c] for c in LEVELS): r.held for r in rows.groupBy(*LEVELS).agg(F.sum("tokens").alias("held")).collect()}
+    plan = [(*path, int(budget // held[path]), int(budget % held[path])) for path, budget in allocate(held, mix).items()]
+    plan = small(docs.sparkSession.createDataFrame(plan, "domain string, language string, source string, epochs int, rest bigint"), "mix-plan")
+
+    # The last epoch is read up to the leaf's budget.
+    last = rows.join(plan, LEVELS).withColumn("order", epoch_order(F.col("epochs"), seed))
+    last = running_totals(last, ["order", "doc_id"], {"upto": "tokens"}, LEVELS)
+    times = F.col("epochs") + (F.col("upto") - F.col("tokens") < F.col("rest")).cast("int")
+    read = last.withColumn("times", times).where("times > 0")
+    read = read.select("doc_id", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("epoch"), "tokens", *LEVELS)
+    return read.withColumn("order", epoch_order(F.col("epoch"), seed))
+
+
+def select_mix(docs: DataFrame, mix: Mix, seed: int = SEED) -> DataFrame:
+    """One row for each time a document is read: doc_id, epoch (from 0), place in the epoch, tokens, domain, language, source.
+
+    Every epoch has a random order of its own, given by place (gapless from 0). A null language or source
+    is a name of its own, "none". ``docs`` has unique doc_id; an empty table gives no rows.
+    """
+    placed = with_place(_reads(docs, mix, seed), ["order", "doc_id"], ["epoch"])
+    return placed.select("doc_id", "epoch", "place", "tokens", *LEVELS)
+
+
+def mix_documents(docs: DataFrame, mix: Mix = EVERY_DOCUMENT, seed: int = SEED) -> DataFrame:
+    """The documents as the mix reads them, with all their columns; one read in several epochs is repeated.
+
+    Rows come in random order, so the copies of a document lie no closer together than others.
+    """
+    reads = counted(_reads(docs, mix, seed).select(F.col("doc_id").alias("read_id"), F.col("order").alias("read_order")))
+    mixed = docs.join(reads, F.col("doc_id") == F.col("read_id"))
+    return mixed.repartition("read_order").sortWithinPartitions("read_order").select(*[docs[c] for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,13 +105,13 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(count, "doc_id bigint, " + ", ".join(f"{c} bigint" for c in COUNTS))
 
 
-def features(counts: pd.DataFrame) -> np.ndarray:
+def features(counts: pa.RecordBatch | pa.Table) -> np.ndarray:
     """One row of ``FEATURES`` for each row of counts; a ratio over nothing is 0."""
     columns = []
     for name in FEATURES:
         over, _, under = name.partition(" / ")
-        column = counts[over].to_numpy(float)
-        columns.append(column / np.maximum(counts[under].to_numpy(float), 1) if under else column)
+        column = counts.column(over).to_numpy().astype(float)
+        columns.append(column / np.maximum(counts.column(under).to_numpy(), 1) if under else column)
     return np.stack(columns, axis=1)
 
 
@@ -122,21 +121,23 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, max_labelled: int = MA
     known = materialize(statistics.join(known, "doc_id"), "quality-labelled")
     # Hashes are spread evenly, so the sample lies below this bound; the other rows stay out of the sort.
     bound = min(int(-(2**63) + 1.5 * max_labelled / max(known.count(), 1) * 2**64), 2**63 - 1)
-    sample = known.where(F.xxhash64("doc_id") <= bound).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).toPandas()
-    if sample["quality"].nunique() < 2:
+    sample = known.where(F.xxhash64("doc_id") <= bound).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).toArrow()
+    good = sample.column("quality").to_numpy().astype(float)
+    if len(np.unique(good)) < 2:
         return None
-    return boosting.fit(features(sample), sample["quality"].to_numpy(float), list(FEATURES.values()))
+    return boosting.fit(features(sample), good, list(FEATURES.values()))
 
 
 def judge(statistics: DataFrame, model: boosting.Trees | None) -> DataFrame:
     """The statistics with base_failed (the fixed limits), quality (0 to 1) and kept."""
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.assign(quality=model.predict(features(batch)) if model else 1.0)
+            quality = model.predict(features(batch)) if model else np.ones(batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(quality)], [*batch.schema.names, "quality"])
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    scored = statistics.mapInPandas(score, "doc_id bigint, " + ", ".join(f"{c} bigint" for c in COUNTS) + ", quality double")
+    scored = statistics.mapInArrow(score, "doc_id bigint, " + ", ".join(f"{c} bigint" for c in COUNTS) + ", quality double")
     return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("quality") >= KEEP_FROM))
 
 

@@ -255,3 +255,24 @@ def test_empty_tables(spark, empty):
     assert private_data.private_spans(empty).count() == 0
     assert line_dedup.remove_repeated_lines(empty).count() == 0
     assert language.identify(empty, language.fit_languages(empty)).count() == 0
+
+
+def test_each_epoch_has_its_own_order(spark):
+    # Made-up documents of equal size: one source that is read in full, one of which some epochs are cut.
+    rows = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("abcd"), 10).alias("text"), F.lit("en").alias("lang"), F.when(F.col("id") < 40, "src12").otherwise("src1").alias("source"))
+    epochs = defaultdict(list)
+    for r in sorted(mixing.select_mix(rows, mixing.UPSAMPLED).collect(), key=lambda r: r.place):
+        assert r.place == len(epochs[r.epoch])
+        epochs[r.epoch].append(r.doc_id)
+    short = [[i for i in read if i < 40] for _, read in sorted(epochs.items())]
+    assert len(short) > 1 and all(len(set(x)) == len(x) for x in short) and short[0] != short[1]
+
+
+def test_mixed_copies_lie_apart(spark):
+    rows = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.lit("en").alias("lang"), F.when(F.col("id") < 1900, "src1").otherwise("src12").alias("source"))
+    read = [r.doc_id for r in mixing.mix_documents(rows).collect()]
+    copies = Counter(read)
+    assert max(copies.values()) == 4
+    # Two neighbours are copies by chance in n (n - 1) of all N (N - 1) ordered pairs.
+    chance = sum(n * (n - 1) for n in copies.values()) / len(read)
+    assert sum(a == b for a, b in zip(read, read[1:])) <= chance + 4 * chance**0.5 + 1
