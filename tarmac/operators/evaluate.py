@@ -11,24 +11,24 @@ from __future__ import annotations
 
 import bisect
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import safe_ratio
+from tarmac.operators.ranks import running_totals, small
 from tarmac.sources.layers import materialize
 
 N_CANDIDATES = 39
 REL_ERROR = 0.002
 SKETCH_MARGIN = 20
 
-# Value ranges used by exact order statistics; each wanted rank orders only
-# the values of its own range. The count grows with the rows so that a range
-# holds about ROWS_PER_BUCKET values at most, within these bounds.
-MIN_BUCKETS = 1024
-MAX_BUCKETS = 65536
-ROWS_PER_BUCKET = 1_000_000
+# Exact order statistics put at most so many values in order at the end; ranges that hold more are narrowed first.
+FEW_ROWS = 1_000_000
+ACCURACY = 10_000
 
 
 def predict(scored: DataFrame, threshold: float, score_col: str = "SCORE", name: str = "PREDICTED_DELAY") -> DataFrame:
@@ -64,60 +64,86 @@ def exact_candidates(scored: DataFrame, n: int = N_CANDIDATES, score_col: str =
     return values_at_ranks(scored, score_col, lambda total: [-(-(i * total) // (n + 1)) for i in range(1, n + 1)])
 
 
-def values_at_ranks(
-    df: DataFrame, value_col: str, ranks_of: Callable[[int], Sequence[int]], buckets: int | None = None
-) -> DataFrame:
+@dataclass(frozen=True)
+class _Range:
+    """Values above ``low`` and below ``high`` (no bound if None), and the wanted (number, rank among them)."""
+
+    low: float | None
+    high: float | None
+    rows: int
+    wanted: list[tuple[int, int]]
+
+    def holds(self, v: Column) -> Column:
+        above = F.lit(True) if self.low is None else v > F.lit(self.low)
+        return above if self.high is None else above & (v < F.lit(self.high))
+
+
+def values_at_ranks(df: DataFrame, value_col: str, ranks_of: Callable[[int], Sequence[int]], few: int = FEW_ROWS) -> DataFrame:
     """Exact order statistics: ``(i, threshold)``, the value at each 1-based ascending rank.
 
     ``ranks_of(total)`` gives the wanted ranks once the number of non-NULL
-    values is known. Distributed, with no global sort and no single-partition
-    window, in three passes over the input (a count, a quantile sketch, a
-    count of each distinct value):
-
-    1. approximate quantiles cut the value range into ``buckets`` ranges,
-       by default one per million rows (at least 1,024);
-    2. each distinct value is counted with its range (partial aggregation,
-       so a value held by a third of all rows is one row with a large
-       count) and the counts are written once to the shared work folder.
-
-    The range totals (one number per range, at most MAX_BUCKETS) locate every wanted
-    rank's range and in-range rank; only those ranges are then ordered, with
-    a running count, to pick the value whose count span covers the rank.
+    values is known. While the ranges that hold a wanted rank have more than
+    ``few`` rows together, a quantile sketch puts two values close around each rank, and one
+    count of the rows between these values tells exactly where the rank lies. Each such step leaves
+    about one row in a thousand for each rank. Only the rows left are counted value by value and put in order.
     """
     spark = df.sparkSession
-    empty = spark.createDataFrame([], "i int, threshold double")
     values = df.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    if buckets is None:
-        rows = values.count()
-        buckets = int(min(MAX_BUCKETS, max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET))))
-    probs = [j / buckets for j in range(1, buckets)]
-    edges = sorted(set(values.approxQuantile("v", probs, 1.0 / (4 * buckets))))
-    if not edges and values.isEmpty():
-        return empty
-    counts = _bucket_of(values, "v", "b", edges).groupBy("b", "v").agg(F.count(F.lit(1)).alias("c"))
-    counts = materialize(counts, "value-counts")
-    sizes = sorted((int(r["b"]), int(r["n_b"])) for r in counts.groupBy("b").agg(F.sum("c").alias("n_b")).collect())
-    total = sum(size for _, size in sizes)
-    ranks = list(ranks_of(total)) if total else []
-    if not ranks:
-        return empty
-    starts, acc = [], 0
-    for _, size in sizes:
-        starts.append(acc)
-        acc += size
-    targets = []
-    for i, r in enumerate(ranks, start=1):
-        pos = bisect.bisect_left(starts, r) - 1
-        targets.append((i, sizes[pos][0], int(r - starts[pos])))
-    wanted = spark.createDataFrame(targets, "i int, b int, local long")
-    inside = counts.join(F.broadcast(wanted.select("b").distinct()), "b", "left_semi")
-    w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = inside.withColumn("hi", F.sum("c").over(w)).withColumn("lo", F.col("hi") - F.col("c"))
-    hit = spans.join(
-        F.broadcast(wanted.withColumnRenamed("b", "tb")),
-        (F.col("b") == F.col("tb")) & (F.col("local") > F.col("lo")) & (F.col("local") <= F.col("hi")),
-    )
-    return hit.select(F.col("i"), F.col("v").alias("threshold")).orderBy("i")
+    total = values.count()
+    wanted = list(enumerate(ranks_of(total), start=1)) if total else []
+    ranges = [_Range(None, None, total, wanted)] if wanted else []
+    found: list[tuple[int, float]] = []
+    while sum(r.rows for r in ranges) > few:
+        ranges, hits = _narrow(values, ranges)
+        found += hits
+    out = spark.createDataFrame(found, "i int, threshold double")
+    if ranges:
+        out = out.unionByName(_pick(values, ranges))
+    return out.orderBy("i")
+
+
+def _narrow(values: DataFrame, ranges: list[_Range]) -> tuple[list[_Range], list[tuple[int, float]]]:
+    """Smaller ranges around the wanted ranks, and the ranks whose value is known by then."""
+    v, margin = F.col("v"), 2 / ACCURACY
+    inside = values.filter(reduce(Column.__or__, [r.holds(v) for r in ranges]))
+    sketches = []
+    for r in ranges:
+        around = sorted({min(max(rank / r.rows + side, 0.0), 1.0) for _, rank in r.wanted for side in (-margin, margin)})
+        sketches.append(F.percentile_approx(F.when(r.holds(v), v), around, ACCURACY))
+    edges = {e for found in inside.agg(*sketches).first() for e in found}
+    edges = sorted(edges | {e for r in ranges for e in (r.low, r.high) if e is not None})
+
+    # Bin b holds the values from the b-th edge up to the next one.
+    at_edge = v == F.element_at(F.array(*[F.lit(e) for e in edges]), F.greatest(F.col("b"), F.lit(1)))
+    counts = _bucket_of(inside, "v", "b", edges).groupBy("b").agg(F.count(F.lit(1)).alias("rows"), F.count_if(at_edge).alias("equal")).collect()
+    counts = {r.b: (r["equal"] if r.b else 0, r["rows"]) for r in counts}
+
+    left, hits = [], []
+    for r in ranges:
+        first = 0 if r.low is None else bisect.bisect_right(edges, r.low)
+        last = len(edges) if r.high is None else bisect.bisect_left(edges, r.high)
+        before = 0
+        for b in range(first, last + 1):
+            equal, rows = counts.get(b, (0, 0))
+            hits += [(i, edges[b - 1]) for i, rank in r.wanted if before < rank <= before + equal]
+            further = [(i, rank - before - equal) for i, rank in r.wanted if before + equal < rank <= before + rows]
+            if further:
+                left.append(_Range(edges[b - 1] if b > first else r.low, edges[b] if b < last else r.high, rows - equal, further))
+            before += rows
+    return left, hits
+
+
+def _pick(values: DataFrame, ranges: list[_Range]) -> DataFrame:
+    """``(i, threshold)`` by counting every value in ``ranges``."""
+    v, of = F.col("v"), F.lit(None).cast("int")
+    for n, r in enumerate(ranges):
+        of = F.when(r.holds(v), F.lit(n)).otherwise(of)
+    counts = values.withColumn("r", of).filter(F.col("r").isNotNull()).groupBy("r", "v").agg(F.count(F.lit(1)).alias("c"))
+    upto = Window.partitionBy("r").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = counts.withColumn("hi", F.sum("c").over(upto))
+    wanted = values.sparkSession.createDataFrame([(i, n, rank) for n, r in enumerate(ranges) for i, rank in r.wanted], "i int, of int, rank long")
+    hit = (F.col("r") == F.col("of")) & (F.col("rank") > F.col("hi") - F.col("c")) & (F.col("rank") <= F.col("hi"))
+    return spans.join(F.broadcast(wanted), hit).select("i", F.col("v").alias("threshold"))
 
 
 def _bucket_of(df: DataFrame, value_col: str, out_col: str, edges: Sequence[float]) -> DataFrame:
@@ -188,8 +214,49 @@ def threshold_sweep(
     )
 
 
-def validation_metrics(sweep: DataFrame) -> DataFrame:
-    """Accuracy, balanced accuracy, F1, precision and recall as fractions per candidate.
+def score_totals(scored: DataFrame, by: Sequence[str], label: str = "IS_DELAYED", score_col: str = "SCORE") -> DataFrame:
+    """Every distinct score of each group with the rows and delayed rows at it, up to it and in all.
+
+    Columns: ``by``, the score, rows, delayed, rows_upto, delayed_upto, total and positives. Written once.
+    """
+    counts = scored.groupBy(*by, score_col).agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == F.lit(1)).alias("delayed"))
+    summed = materialize(running_totals(counts, [score_col], {"rows_upto": "rows", "delayed_upto": "delayed"}, by), "score-totals")
+    groups = summed.groupBy(*by).agg(F.max("rows_upto").alias("total"), F.max("delayed_upto").alias("positives"))
+    return summed.join(small(groups, "score-groups"), list(by))
+
+
+def sweep_groups(totals: DataFrame, by: Sequence[str], n: int = N_CANDIDATES, score_col: str = "SCORE") -> DataFrame:
+    """``threshold_sweep`` of exact candidates for each group of ``score_totals``: ``by``, i, threshold, tp, fp, fn, tn."""
+    # The i-th candidate is the score at rank ceil(i * total / (n + 1)).
+    first = F.expr(f"{n + 1} * (rows_upto - rows) div total + 1")
+    last = F.least(F.lit(n), F.expr(f"{n + 1} * rows_upto div total"))
+    found = totals.withColumns({"first": first.cast("int"), "last": last.cast("int")}).filter("first <= last")
+    negatives = F.col("total") - F.col("positives")
+    return found.select(
+        *by,
+        F.explode(F.sequence("first", "last")).alias("i"),
+        F.col(score_col).alias("threshold"),
+        (F.col("positives") - F.col("delayed_upto")).alias("tp"),
+        (negatives - (F.col("rows_upto") - F.col("delayed_upto"))).alias("fp"),
+        F.col("delayed_upto").alias("fn"),
+        (F.col("rows_upto") - F.col("delayed_upto")).alias("tn"),
+    )
+
+
+def area_under_curve(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``by`` and auc: the share of pairs of a positive and a negative in which the positive has the higher score.
+
+    Equal scores count half; without such a pair the share is NULL. Takes ``score_totals``.
+    """
+    negatives = F.col("rows") - F.col("delayed")
+    lower = F.col("rows_upto") - F.col("delayed_upto") - negatives
+    won = F.sum(F.col("delayed").cast("double") * (lower + negatives / F.lit(2.0)))
+    pairs = F.max(F.col("positives").cast("double") * (F.col("total") - F.col("positives")))
+    return totals.groupBy(*by).agg(F.when(pairs > 0, won / pairs).alias("auc"))
+
+
+def validation_metrics(sweep: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Accuracy, balanced accuracy, F1, precision and recall as fractions per candidate (of each group).
 
     A ratio with a zero denominator is 0, and balanced accuracy is 0 as a
     whole when either class is empty.
@@ -201,6 +268,7 @@ def validation_metrics(sweep: DataFrame) -> DataFrame:
     specificity = safe_ratio(tn, tn + fp)
     return (
         sweep.select(
+            *by,
             "i",
             "threshold",
             safe_ratio(tp + tn, total).alias("accuracy"),
@@ -216,23 +284,20 @@ def validation_metrics(sweep: DataFrame) -> DataFrame:
                 F.lit(2.0) * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))
             ),
         )
-        .select("i", "threshold", "accuracy", "balanced_accuracy", "f1", "precision", "recall")
-        .orderBy("i")
+        .select(*by, "i", "threshold", "accuracy", "balanced_accuracy", "f1", "precision", "recall")
+        .orderBy(*by, "i")
     )
 
 
-def best_threshold(metrics: DataFrame) -> DataFrame:
-    """One row ``(i, threshold, balanced_accuracy)``: the highest balanced accuracy, lowest i on ties.
+def best_threshold(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row ``(i, threshold, balanced_accuracy)`` (for each group): the highest balanced accuracy, lowest i on ties.
 
     With no candidate above 0, the row is ``(NULL, 0.0, 0.0)``.
     """
-    best = metrics.filter(F.col("balanced_accuracy") > F.lit(0.0)).agg(
-        F.max_by(
-            F.struct("i", "threshold", "balanced_accuracy"),
-            F.struct(F.col("balanced_accuracy"), -F.col("i")),
-        ).alias("b")
-    )
+    good = F.when(F.col("balanced_accuracy") > F.lit(0.0), F.struct(F.col("balanced_accuracy"), -F.col("i")))
+    best = metrics.groupBy(*by).agg(F.max_by(F.struct("i", "threshold", "balanced_accuracy"), good).alias("b"))
     return best.select(
+        *by,
         F.col("b.i").cast("int").alias("i"),
         F.coalesce(F.col("b.threshold"), F.lit(0.0)).alias("threshold"),
         F.coalesce(F.col("b.balanced_accuracy"), F.lit(0.0)).alias("balanced_accuracy"),

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +48,8 @@ KEY_COLUMNS: tuple[str, ...] = ("AIRLINE_CODE", "ORIGIN", "DEST", "DEP_HOUR", "F
 # Pseudo-rows at the global rate added to every group.
 SMOOTHING = 50.0
 
-# Largest weight table, in rows, that scoring broadcasts; larger tables are
-# joined with a shuffle. A row holds at most three keys and a double.
+# Rows of weight tables that scoring broadcasts, all together; what goes beyond is
+# joined with a shuffle. A row holds at most three keys and its weights.
 MAX_BROADCAST_ROWS = 2_000_000
 
 
@@ -87,7 +87,7 @@ class LogOddsModel:
         )
 
 
-def _grouping_keys(features: Mapping[str, Sequence[str]]) -> list[str]:
+def grouping_keys(features: Mapping[str, Sequence[str]]) -> list[str]:
     used = {k for keys in features.values() for k in keys}
     return [k for k in KEY_COLUMNS if k in used] + sorted(used - set(KEY_COLUMNS))
 
@@ -98,7 +98,7 @@ def group_stats(train: DataFrame, features: Mapping[str, Sequence[str]] = FEATUR
     One scan and one shuffle for all features. NULL keys form their own
     groups; ``gid`` (Spark's ``grouping_id``) tells the sets apart.
     """
-    keys = _grouping_keys(features)
+    keys = grouping_keys(features)
     sets = [[F.col(k) for k in cols] for cols in features.values()] + [[]]
     return (
         train.select(*keys, label, "DEP_DELAY")
@@ -147,7 +147,7 @@ def fit(
     and a lost executor does not trigger a refit.
     """
     feats = {name: tuple(cols) for name, cols in features.items()}
-    keys = _grouping_keys(feats)
+    keys = grouping_keys(feats)
     stats = materialize(group_stats(train, feats, label), "fit-stats")
     all_gid = (1 << len(keys)) - 1
     # One small job: the global row (the prior) and the size of every weight table.
@@ -165,7 +165,7 @@ def fit(
 
 def _weights(stats: DataFrame, features: Mapping[str, Sequence[str]], pr: Prior, strength: float) -> DataFrame:
     """Feature, key columns and smoothed log-odds of every group in ``group_stats`` output."""
-    keys = _grouping_keys(features)
+    keys = grouping_keys(features)
     name_of = None
     for name, cols in features.items():
         cond = F.col("gid") == F.lit(grouping_id_of(keys, cols))
@@ -175,11 +175,6 @@ def _weights(stats: DataFrame, features: Mapping[str, Sequence[str]], pr: Prior,
     return stats.filter(F.col("gid") != F.lit((1 << len(keys)) - 1)).select(name_of.alias("feature"), *key_cols, weight.alias("weight"))
 
 
-def with_strength(model: LogOddsModel, strength: float) -> LogOddsModel:
-    """The same model with another smoothing strength, from the counts it was fitted on."""
-    return replace(model, weights=_weights(model.stats, model.features, model.prior, strength))
-
-
 def _key_type(key: str) -> str:
     return "string" if key in ("AIRLINE_CODE", "ORIGIN", "DEST") else "int"
 
@@ -195,7 +190,7 @@ def profiles_from_stats(stats: DataFrame, features: Mapping[str, Sequence[str]])
     Each needs its key set among the features (airline, route, hour, month);
     the numbers equal a direct group-by of the same rows.
     """
-    keys = _grouping_keys(features)
+    keys = grouping_keys(features)
     out = {}
     for name, (cols, prefix) in RISK_PROFILES.items():
         gid = grouping_id_of(keys, cols)
@@ -225,30 +220,37 @@ def profiles_of(train: DataFrame, label: str = "IS_DELAYED") -> dict[str, DataFr
     return profiles_from_stats(stats, PROFILE_SETS)
 
 
-def attach_weights(df: DataFrame, model: LogOddsModel, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Add ``lo_<feature>`` for every feature, the prior where a key is NULL or unseen.
-
-    Twelve many-to-one left joins that keep the row count. A weight table is
-    broadcast only when its counted size is within ``max_broadcast_rows``, so
-    the flight rows are not shuffled at all in the usual case; a larger
-    table is joined with a shuffle on its keys, where adaptive execution
-    splits skewed keys. NULL keys never match, so their groups are dropped
-    from the lookup side before the join.
+def look_up(
+    df: DataFrame,
+    tables: Mapping[str, tuple[Sequence[str], DataFrame]],
+    sizes: Mapping[str, int],
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Left-join ``df`` with each table on its key columns; the row count stays.
+
+    Tables are broadcast, smallest first, while their counted rows stay within
+    ``max_broadcast_rows`` together, so the flight rows are not shuffled at all in the usual
+    case. Others are joined with a shuffle on their keys, where adaptive execution
+    splits skewed keys. NULL keys never match, so their groups are dropped before the join.
     """
-    out = df
-    for name, keys in model.features.items():
-        table = model.table(name)
-        for k in keys:
-            table = table.filter(F.col(k).isNotNull())
-        if model.sizes.get(name, 0) <= max_broadcast_rows:
-            table = F.broadcast(table)
-        out = out.join(table, list(keys), "left")
-    prior_lo = F.lit(model.prior.prior_lo)
+    room, sent = max_broadcast_rows, set()
+    for name in sorted(tables, key=lambda x: sizes.get(x, 0)):
+        room -= sizes.get(name, 0)
+        if room >= 0:
+            sent.add(name)
+    for name, (keys, table) in tables.items():
+        table = table.dropna(subset=list(keys))
+        df = df.join(F.broadcast(table) if name in sent else table, list(keys), "left")
+    return df
+
+
+def attach_weights(df: DataFrame, model: LogOddsModel, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Add ``lo_<feature>`` for every feature, the prior where a key is NULL or unseen."""
     looked_up = {f"lo_{name}" for name in model.features}
-    return out.select(
-        *[c for c in out.columns if c not in looked_up],
-        *[F.coalesce(F.col(f"lo_{name}"), prior_lo).alias(f"lo_{name}") for name in model.features],
-    )
+    df = df.drop(*looked_up)
+    out = look_up(df, {name: (keys, model.table(name)) for name, keys in model.features.items()}, model.sizes, max_broadcast_rows)
+    prior_lo = F.lit(model.prior.prior_lo)
+    return out.select(*df.columns, *[F.coalesce(F.col(f"lo_{name}"), prior_lo).alias(f"lo_{name}") for name in model.features])
 
 
 def score_column(model: LogOddsModel) -> Column:
@@ -267,3 +269,23 @@ def score(df: DataFrame, model: LogOddsModel, keep_weights: bool = False, max_br
     if keep_weights:
         return scored
     return scored.select(*cols, "SCORE")
+
+
+def score_strengths(df: DataFrame, model: LogOddsModel, strengths: Sequence[float], max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """One row per row of ``df`` and smoothing strength: the columns of ``df``, strength and SCORE.
+
+    The counts behind the weights are looked up once; they give the weights of every strength.
+    """
+    keys = grouping_keys(model.features)
+    prior_lo = model.prior.prior_lo
+    tables = {}
+    for name, cols in model.features.items():
+        groups = model.stats.filter(F.col("gid") == F.lit(grouping_id_of(keys, cols)))
+        weights = F.array(*[smoothed_log_odds(F.col("rows"), F.col("delayed"), model.prior.p, s) for s in strengths])
+        tables[name] = (cols, groups.select(*cols, weights.alias(f"los_{name}")))
+    found = look_up(df, tables, model.sizes, max_broadcast_rows)
+    scores = []
+    for n, strength in enumerate(strengths):
+        total = sum((F.coalesce(F.col(f"los_{name}")[n], F.lit(prior_lo)) for name in tables), F.lit(0.0))
+        scores.append(F.struct(F.lit(float(strength)).alias("strength"), (total - F.lit((len(tables) - 1) * prior_lo)).alias("SCORE")))
+    return found.select(*df.columns, F.inline(F.array(*scores)))

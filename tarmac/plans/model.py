@@ -11,11 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators import backtest
 from tarmac.operators import evaluate as E
 from tarmac.operators import model as M
 from tarmac.operators import reports as R
+from tarmac.operators.prepare import add_features
 from tarmac.plans.flights import KEYED_ROWS_SQL
-from tarmac.plans.inputs import keyed_input, keyed_model, train_rows
+from tarmac.plans.inputs import clean_input, keyed_input, keyed_model, train_rows
 from tarmac.plans.sqltext import mean2, rate2
 from tarmac.schema import FLIGHT_KEY
 from tarmac.sources.layers import CURATED, materialize, read_layer, scratch_root, write_layer
@@ -346,18 +348,23 @@ def weights_strength_sweep(spark: SparkSession, data_dir: str, strengths: Sequen
     lowest strength. Test rows play no part.
     """
     keyed, model = keyed_model(spark, data_dir)
-    val = materialize(keyed.filter(F.col("split") == F.lit("validation")).select(*M.KEY_COLUMNS, "IS_DELAYED"), "validation-rows")
-    found = []
-    for strength in sorted(strengths):
-        scores = materialize(M.score(val, M.with_strength(model, strength)).select("SCORE", "IS_DELAYED"), "validation-scores")
-        best = E.best_threshold(E.validation_metrics(E.threshold_sweep(scores, E.exact_candidates(scores)))).first()
-        found.append((float(strength), float(best["threshold"]), float(best["balanced_accuracy"])))
-    chosen = max(found, key=lambda row: (row[2], -row[0]))
+    val = keyed.filter(F.col("split") == F.lit("validation")).select(*M.KEY_COLUMNS, "IS_DELAYED")
+    by = ["strength"]
+    scores = M.score_strengths(val, model, strengths).select(*by, "SCORE", "IS_DELAYED")
+    best = E.best_threshold(E.validation_metrics(E.sweep_groups(E.score_totals(scores, by), by), by), by).collect()
+    found = {r.strength: (r.threshold, r.balanced_accuracy) for r in best}
+    rows = [(float(s), *found.get(float(s), (0.0, 0.0))) for s in sorted(strengths)]
+    chosen = max(rows, key=lambda row: (row[2], -row[0]))
     return spark.createDataFrame(
-        [(*row, row is chosen) for row in found], "strength double, threshold double, balanced_accuracy double, chosen boolean"
+        [(*row, row is chosen) for row in rows], "strength double, threshold double, balanced_accuracy double, chosen boolean"
     )
 
 
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the classifier predicts a year's delays when fitted and tuned on the years before it."""
+    return backtest.yearly_backtest(add_features(clean_input(spark, data_dir)).withColumn(backtest.YEAR, F.year("FL_DATE")))
+
+
 # ---------------------------------------------------------------- evaluation
 
 

@@ -108,6 +108,34 @@ def test_exact_candidates_equal_sorting(spark, n, seed):
     ordered = np.sort(values)
     want = [(i, float(ordered[math.ceil(i * n / 40) - 1])) for i in range(1, 40)]
     assert got == want
+    narrowed = E.values_at_ranks(df, "SCORE", lambda total: [-(-i * total // 40) for i in range(1, 40)], few=50)
+    assert [tuple(r) for r in narrowed.collect()] == want
+
+
+def test_narrowing_reaches_single_ranks(spark):
+    # All values differ, so only narrowing brings the rows down.
+    values = np.random.default_rng(8).permutation(200_000) ** 3 * 1e-9
+    df = spark.createDataFrame(values.reshape(-1, 1).tolist(), "v double").union(spark.createDataFrame([(None,)], "v double"))
+    ranks = [1, 2, 77_777, 100_000, 100_001, 200_000]
+    got = [r.threshold for r in E.values_at_ranks(df, "v", lambda total: ranks, few=300).collect()]
+    assert got == [float(np.sort(values)[r - 1]) for r in ranks]
+
+
+def test_groups_are_tuned_as_alone(spark):
+    # Made-up scores: three groups of which one holds most rows, and one has a single class.
+    rng = np.random.default_rng(6)
+    rows = [(("hot" if i % 10 else "small") if i % 97 else "one class", round(float(rng.normal() + (i % 3 == 0)), 1), int(i % 3 == 0 and i % 97 > 0)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, SCORE double, IS_DELAYED int")
+    totals = E.score_totals(df, ["g"])
+    best = {r.g: r for r in E.best_threshold(E.validation_metrics(E.sweep_groups(totals, ["g"]), ["g"]), ["g"]).collect()}
+    curve = {r.g: r.auc for r in E.area_under_curve(totals, ["g"]).collect()}
+    for g, found in best.items():
+        alone = df.filter(F.col("g") == g)
+        want = E.best_threshold(E.validation_metrics(E.threshold_sweep(alone, E.exact_candidates(alone)))).first()
+        assert (found.i, found.threshold, found.balanced_accuracy) == tuple(want)
+        late, on_time = ([s for h, s, y in rows if h == g and y == label] for label in (1, 0))
+        pairs = [(a > b) + (a == b) / 2 for a in late for b in on_time]
+        assert curve[g] == (pytest.approx(np.mean(pairs)) if pairs else None)
 
 
 def test_approx_candidates_within_rank_error(spark):
