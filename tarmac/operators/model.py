@@ -18,12 +18,12 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import round_half_away
 from tarmac.operators.reports import RISK_PROFILES, grouping_id_of
-from tarmac.sources.layers import materialize
+from tarmac.sources.layers import materialize, read_table, write_table
 
 # The classifier's twelve features in the order their weights are summed,
 # each with the key columns that define its groups.
@@ -70,12 +70,12 @@ class LogOddsModel:
     ``stats`` holds one row per (feature set, key values) with ``rows``,
     ``delayed`` and ``avg_delay``; ``weights`` is the long weight table
     (``feature``, the seven key columns, ``weight``). Both are small and
-    already materialised.
+    already materialised. A model that was saved and loaded has no ``stats``.
     """
 
     prior: Prior
     features: dict[str, tuple[str, ...]]
-    stats: DataFrame
+    stats: DataFrame | None
     weights: DataFrame
     sizes: dict[str, int]
 
@@ -175,6 +175,26 @@ def _weights(stats: DataFrame, features: Mapping[str, Sequence[str]], pr: Prior,
     return stats.filter(F.col("gid") != F.lit((1 << len(keys)) - 1)).select(name_of.alias("feature"), *key_cols, weight.alias("weight"))
 
 
+SETTINGS = "n bigint, n_pos bigint, threshold double"
+
+
+def save_model(model: LogOddsModel, threshold: float, path: str) -> None:
+    """Write the weights, the prior's counts and the decision threshold to the folder ``path``, replacing a saved model."""
+    write_table(weights_long(model), f"{path}/weights")
+    settings = [(model.prior.n, model.prior.n_pos, float(threshold))]
+    write_table(model.weights.sparkSession.createDataFrame(settings, SETTINGS).coalesce(1), f"{path}/settings")
+
+
+def load_model(spark: SparkSession, path: str, features: Mapping[str, Sequence[str]] = FEATURES) -> tuple[LogOddsModel, float]:
+    """A saved model, ready to score, and its threshold; nothing is fitted again."""
+    keys = ", ".join(f"{k} {_key_type(k)}" for k in KEY_COLUMNS)
+    weights = read_table(spark, f"{path}/weights", f"feature string, {keys}, weight double")
+    settings = read_table(spark, f"{path}/settings", SETTINGS).first()
+    sizes = {r["feature"]: r["count"] for r in weights.groupBy("feature").count().collect()}
+    feats = {name: tuple(cols) for name, cols in features.items()}
+    return LogOddsModel(prior_from_counts(settings.n, settings.n_pos), feats, None, weights, sizes), settings.threshold
+
+
 def _key_type(key: str) -> str:
     return "string" if key in ("AIRLINE_CODE", "ORIGIN", "DEST") else "int"
 

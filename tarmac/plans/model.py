@@ -360,6 +360,14 @@ def weights_strength_sweep(spark: SparkSession, data_dir: str, strengths: Sequen
     )
 
 
+def fit_and_save(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Fit the classifier on train flights, tune its threshold on validation flights and save both to ``path``."""
+    keyed, model = keyed_model(spark, data_dir)
+    val = materialize(M.score(keyed.filter(F.col("split") == F.lit("validation")), model).select("SCORE", "IS_DELAYED"), "validation-scores")
+    best = E.best_threshold(E.validation_metrics(E.threshold_sweep(val, E.exact_candidates(val))))
+    M.save_model(model, E.chosen_threshold(best), path)
+
+
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the classifier predicts a year's delays when fitted and tuned on the years before it."""
     return backtest.yearly_backtest(add_features(clean_input(spark, data_dir)).withColumn(backtest.YEAR, F.year("FL_DATE")))

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.functions.columns import mean2
 from tarmac.operators.prepare import attribute_cause, label_delay, require_fields
 from tarmac.schema import FLIGHT_ARRIVALS
+from tarmac.streaming.queries import append_files, for_each_batch, start
 
 
 def arrivals_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,14 +59,7 @@ def start_monthly_summary(
     def publish(batch: DataFrame, _epoch: int) -> None:
         publish_summary(batch, output)
 
-    writer = (
-        summary_of_stream(stream)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+    return start(for_each_batch(summary_of_stream(stream), publish, "complete"), checkpoint, available_now, processing_time)
 
 
 def labelled_rows(stream: DataFrame, date_col: str = "FL_DATE") -> DataFrame:
@@ -75,26 +69,12 @@ def labelled_rows(stream: DataFrame, date_col: str = "FL_DATE") -> DataFrame:
 
 
 def start_month_partitions(
-    stream: DataFrame,
-    output: str,
-    checkpoint: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-    files_per_month: int = 4,
+    stream: DataFrame, output: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
     """Start the partition job: labelled rows appended to ``output/month=<m>/`` exactly once.
 
-    Each micro-batch adds ``files_per_month`` files to a month at most.
+    The tasks and files of a micro-batch follow its size: adaptive execution splits a busy month over
+    several tasks of ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` and merges small ones.
     """
-    rows = labelled_rows(stream)
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_month))
-    writer = (
-        rows.repartition(12 * files_per_month, "month", salt)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("month")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+    rows = labelled_rows(stream).hint("rebalance", "month")
+    return start(append_files(rows, output).partitionBy("month"), checkpoint, available_now, processing_time)
