@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import mean2
+from tarmac.sources.layers import table_writer
 
 
 def month_slice(clean: DataFrame, m: int, date_col: str = "FL_DATE") -> DataFrame:
@@ -48,15 +49,8 @@ def write_by_month(clean: DataFrame, path: str, fmt: str = "parquet", date_col:
     merges small ones, so the number of files follows the bytes
     (``spark.sql.adaptive.advisoryPartitionSizeInBytes``), not the tasks that read.
     """
-    (
-        with_month(clean, date_col)
-        .hint("rebalance", "month")
-        .write.mode("overwrite")
-        .format(fmt)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .save(path)
-    )
+    rows = with_month(clean, date_col).hint("rebalance", "month")
+    table_writer(rows, fmt).option("partitionOverwriteMode", "dynamic").partitionBy("month").save(path)
 
 
 def late_arrivals(arrivals: DataFrame, days: int = 20, date_col: str = "FL_DATE", arrived_col: str = "ARRIVED_AT") -> DataFrame:

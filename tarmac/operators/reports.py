@@ -8,11 +8,12 @@ before the shuffle and never lands in one task as raw rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import DELAY_CAUSES, mean2, rate_pct
+from tarmac.functions.columns import DELAY_CAUSES, DELAY_LIMIT_MIN, mean2, rate_pct
 
 
 def delays_by_airline(clean: DataFrame) -> DataFrame:
@@ -36,6 +37,46 @@ def delays_by_route(clean: DataFrame) -> DataFrame:
     )
 
 
+def ranks_in_groups(df: DataFrame, group: str, value: str, shares: dict[str, tuple[int, int]]) -> DataFrame:
+    """Per ``group`` the exact ``value`` at rank ``ceil(a * n / b)`` for each ``name: (a, b)``, n being its non-NULL values.
+
+    Equal values are counted together in every task first, and only the counts are put in order: at
+    most one row for each distinct value of a group, however many rows the group has. Meant for values
+    like whole minutes, of which there are few thousand.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("c"))
+    whole = Window.partitionBy(group)
+    upto = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = counts.withColumns({"hi": F.sum("c").over(upto), "n": F.sum("c").over(whole)})
+    # The first value whose count reaches a * n / b also reaches the next whole number.
+    return spans.groupBy(group).agg(*[F.min(F.when(F.col("hi") * b >= F.col("n") * a, F.col(value))).alias(name) for name, (a, b) in shares.items()])
+
+
+def airline_reliability(flights: DataFrame) -> DataFrame:
+    """Per airline of the raw flights: how many are cancelled, diverted and delayed, and how long delays are.
+
+    Flights that the delay reports drop count here: scheduled_flights, cancelled_pct and diverted_pct cover all
+    rows. flown_flights, delayed_pct, median_dep_delay and p90_dep_delay cover those with both delays known.
+    """
+    flown = F.col("DEP_DELAY").isNotNull() & F.col("ARR_DELAY").isNotNull()
+    rows = flights.select("AIRLINE_CODE", "CANCELLED", "DIVERTED", F.when(flown, F.col("DEP_DELAY")).alias("delay"))
+
+    def percent(condition: Column, of: Column) -> Column:
+        return F.when(of > 0, F.lit(100.0) * F.count_if(condition) / of)
+
+    every, known = F.count(F.lit(1)), F.count("delay")
+    counts = rows.groupBy("AIRLINE_CODE").agg(
+        every.alias("scheduled_flights"),
+        percent(F.col("CANCELLED") == 1, every).alias("cancelled_pct"),
+        percent(F.col("DIVERTED") == 1, every).alias("diverted_pct"),
+        known.alias("flown_flights"),
+        percent(F.col("delay") > DELAY_LIMIT_MIN, known).alias("delayed_pct"),
+    )
+    ranks = ranks_in_groups(rows, "AIRLINE_CODE", "delay", {"median_dep_delay": (1, 2), "p90_dep_delay": (9, 10)})
+    ranks = ranks.withColumnRenamed("AIRLINE_CODE", "code")
+    return counts.join(ranks, F.col("AIRLINE_CODE").eqNullSafe(F.col("code")), "left").drop("code").orderBy("AIRLINE_CODE")
+
+
 def top_k(df: DataFrame, by: str, k: int, tiebreak: Sequence[str | Column] = ()) -> DataFrame:
     """The ``k`` rows with the highest ``by``, ties broken by ``tiebreak`` ascending.
 
@@ -132,6 +173,14 @@ def split_delay_reports(groups: DataFrame, top: int = 10) -> dict[str, DataFrame
     }
 
 
+def reports_in_one(reports: dict[str, DataFrame]) -> DataFrame:
+    """The four curated reports as one table: ``report`` names the report of a row; keys that are not its own are NULL."""
+    names = {"delays_by_airline": "airline", "delays_by_route": "route", "delays_by_month": "month", "delays_by_cause": "cause"}
+    parts = [df.withColumnRenamed("avg_delay_min", "avg_dep_delay_min").withColumn("report", F.lit(names[name])) for name, df in reports.items()]
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return both.select("report", *REPORT_KEYS, "avg_dep_delay_min", "avg_arr_delay_min", "total_flights")
+
+
 def grouping_id_of(all_keys: Sequence[str], kept: Sequence[str]) -> int:
     """Spark's ``grouping_id()`` for the set ``kept``: bit set for each key left out, first key highest."""
     n = len(all_keys)

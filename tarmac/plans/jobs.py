@@ -27,7 +27,7 @@ from tarmac.operators import evaluate as E
 from tarmac.operators import model as M
 from tarmac.operators.monthly import monthly_summary, write_by_month
 from tarmac.operators.prepare import add_features, assign_split, clean_flights, random_split, row_draw
-from tarmac.operators.reports import RISK_PROFILES, delay_report_groups, ordered_profile, split_delay_reports
+from tarmac.operators.reports import RISK_PROFILES, delay_report_groups, ordered_profile, reports_in_one, split_delay_reports
 from tarmac.sources.csv_files import ingest_lines, read_line_files
 from tarmac.sources.layers import CLEAN, CURATED, RAW, layer_path, materialize, read_layer, read_table, write_layer
 from tarmac.sources.publish import TOP_RISK_AIRLINES_SQL, TOP_RISK_HOURS_SQL, publish_to_catalog, read_catalog_table
@@ -63,6 +63,14 @@ PREDICTION_COLUMNS = (
 )
 
 
+REPORT_SCHEMAS = {
+    "delays_by_airline": "AIRLINE_CODE string, avg_dep_delay_min double, avg_arr_delay_min double, total_flights bigint",
+    "delays_by_route": "ORIGIN string, DEST string, avg_delay_min double, total_flights bigint",
+    "delays_by_month": "month int, avg_delay_min double, total_flights bigint",
+    "delays_by_cause": "DELAY_CAUSE string, total_flights bigint, avg_delay_min double",
+}
+
+
 @dataclass
 class ReportRun:
     clean_path: str
@@ -102,6 +110,11 @@ def run_reports(spark: SparkSession, raw_path: str, root: str, raw_format: str =
     return ReportRun(clean_path, paths, raw_rows, clean_rows)
 
 
+def read_reports(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The four curated delay reports in one table."""
+    return reports_in_one({name: read_layer(spark, root, CURATED, name, schema, fmt) for name, schema in REPORT_SCHEMAS.items()})
+
+
 def run_monthly(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Monthly job: per-month summary of the clean layer and one partition of rows per month.
 
@@ -217,6 +230,36 @@ def run_publish(spark: SparkSession, root: str, location_root: str, fmt: str = "
     return spark.sql(TOP_RISK_AIRLINES_SQL.format(table="airline_risk_profile"))
 
 
+def published_rankings(spark: SparkSession) -> DataFrame:
+    """The ten riskiest airlines and departure hours from the published tables, with their place from 1.
+
+    Columns: ranking (airline or hour), place, AIRLINE_CODE, DEP_HOUR, avg_delay and delay_rate.
+    """
+    parts = []
+    for ranking, code, hour, top in (
+        ("airline", "AIRLINE_CODE", "CAST(NULL AS INT)", TOP_RISK_AIRLINES_SQL.format(table="airline_risk_profile")),
+        ("hour", "CAST(NULL AS STRING)", "DEP_HOUR", TOP_RISK_HOURS_SQL.format(table="hour_risk_profile")),
+    ):
+        key = "AIRLINE_CODE" if ranking == "airline" else "DEP_HOUR"
+        place = f"CAST(row_number() OVER (ORDER BY {ranking}_delay_rate DESC, {key} ASC NULLS FIRST) AS INT)"
+        parts.append(
+            f"SELECT '{ranking}' AS ranking, {place} AS place, {code} AS AIRLINE_CODE, {hour} AS DEP_HOUR, "
+            f"{ranking}_avg_delay AS avg_delay, {ranking}_delay_rate AS delay_rate FROM ({top})"
+        )
+    return spark.sql(" UNION ALL ".join(parts)).orderBy("ranking", "place")
+
+
+def run_lake(
+    spark: SparkSession, raw_path: str, root: str, location_root: str, raw_format: str = "parquet", fmt: str = "parquet", split: str = "keyed"
+) -> DataFrame:
+    """All jobs in turn, from raw flights to published tables; returns ``published_rankings``."""
+    run_reports(spark, raw_path, root, raw_format, fmt)
+    run_monthly(spark, root, fmt)
+    run_model(spark, root, split, exact_candidates=True, fmt=fmt)
+    run_publish(spark, root, location_root, fmt)
+    return published_rankings(spark)
+
+
 def published_top_hours(spark: SparkSession, table: str = "hour_risk_profile") -> DataFrame:
     """The ten departure hours with the highest delay rate, queried from the published hour profile."""
     return spark.sql(TOP_RISK_HOURS_SQL.format(table=table))
@@ -233,6 +276,9 @@ __all__ = [
     "evaluation_row",
     "model_input",
     "published",
+    "published_rankings",
+    "read_reports",
+    "run_lake",
     "run_model",
     "run_monthly",
     "run_publish",

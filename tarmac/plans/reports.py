@@ -10,7 +10,7 @@ from tarmac.operators import monthly as MO
 from tarmac.operators import reports as R
 from tarmac.plans.flights import LABELLED_ROWS_SQL
 from tarmac.plans.inputs import clean_input
-from tarmac.sources.tables import read_flight_arrivals
+from tarmac.sources.tables import read_flight_arrivals, read_flight_records
 from tarmac.plans.sqltext import mean2, rate2
 
 # Month of year checked by the month-slice query.
@@ -33,6 +33,24 @@ ORDER BY avg_dep_delay_min DESC, AIRLINE_CODE
 """
 
 
+def airline_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airline: shares of cancelled, diverted and delayed flights, and the median and 90th percentile delay."""
+    return R.airline_reliability(read_flight_records(spark, data_dir))
+
+
+AIRLINE_RELIABILITY_SQL = """
+SELECT AIRLINE_CODE, CAST(count(*) AS BIGINT) AS scheduled_flights,
+  100.0::DOUBLE * count(*) FILTER (WHERE CANCELLED = 1) / count(*) AS cancelled_pct,
+  100.0::DOUBLE * count(*) FILTER (WHERE DIVERTED = 1) / count(*) AS diverted_pct,
+  CAST(count(delay) AS BIGINT) AS flown_flights,
+  100.0::DOUBLE * count(*) FILTER (WHERE delay > 15) / nullif(count(delay), 0) AS delayed_pct,
+  list_sort(list(delay) FILTER (WHERE delay IS NOT NULL))[CAST((count(delay) + 1) // 2 AS BIGINT)] AS median_dep_delay,
+  list_sort(list(delay) FILTER (WHERE delay IS NOT NULL))[CAST((9 * count(delay) + 9) // 10 AS BIGINT)] AS p90_dep_delay
+FROM (SELECT *, CASE WHEN ARR_DELAY IS NOT NULL THEN DEP_DELAY END AS delay FROM flight_records)
+GROUP BY AIRLINE_CODE ORDER BY AIRLINE_CODE NULLS FIRST
+"""
+
+
 def delays_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ordered route: mean departure delay and flights, every route."""
     return R.delays_by_route(clean_input(spark, data_dir))

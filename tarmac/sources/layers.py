@@ -16,7 +16,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 RAW, CLEAN, CURATED = "raw", "clean", "curated"
@@ -30,16 +30,11 @@ def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``.
-
-    Nothing of an earlier run remains. The old files go before the new ones are written, so a write
-    that fails leaves neither.
-    """
+def table_writer(df: DataFrame, fmt: str = "parquet") -> DataFrameWriter:
+    """A writer that replaces what is there and keeps every value, in CSV too."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        # Keep values as they are: no trimming, NULL written as a marker so
-        # it stays distinct from "".
+        # No trimming; NULL is written as a marker, so it stays distinct from "".
         writer = (
             writer.option("header", True)
             .option("ignoreLeadingWhiteSpace", False)
@@ -47,6 +42,16 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
             .option("nullValue", CSV_NULL)
             .option("emptyValue", '""')
         )
+    return writer
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+    """Replace the table at ``path`` with ``df``.
+
+    Nothing of an earlier run remains. The old files go before the new ones are written, so a write
+    that fails leaves neither.
+    """
+    writer = table_writer(df, fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -27,6 +27,7 @@ ROW_PLANS = [
     (RP.delay_minutes_by_cause, RP.DELAY_MINUTES_BY_CAUSE_SQL, True),
     (RP.airline_month_delays, RP.AIRLINE_MONTH_DELAYS_SQL, True),
     (RP.late_arrival_share, RP.LATE_ARRIVAL_SHARE_SQL, True),
+    (RP.airline_reliability, RP.AIRLINE_RELIABILITY_SQL, True),
     (MD.airline_risk, MD.AIRLINE_RISK_SQL, True),
     (MD.route_risk, MD.ROUTE_RISK_SQL, False),
     (MD.hour_risk, MD.HOUR_RISK_SQL, True),

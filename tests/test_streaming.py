@@ -102,13 +102,14 @@ def test_distinct_flights_over_repeats_and_restarts(spark, workdir):
 
 def test_saved_model_scores_a_stream_as_a_table(spark, workdir):
     model = M.fit(add_features(clean_flights(edge_flights(spark))))
-    M.save_model(model, -0.2, f"{workdir}/model")
+    threshold = model.prior.prior_lo
+    M.save_model(model, threshold, f"{workdir}/model")
     output = deliver_and_run(spark, workdir, lambda *x: start_scoring(x[0], f"{workdir}/model", *x[1:]))
     got = sorted(map(tuple, spark.read.parquet(output).select(*SCORED_COLUMNS).collect()), key=str)
     arrived = spark.read.parquet(f"{workdir}/landing")
-    want = predict(M.score(add_features(arrived), model), -0.2).select(*SCORED_COLUMNS)
+    want = predict(M.score(add_features(arrived), model), threshold).select(*SCORED_COLUMNS)
     assert got == sorted(map(tuple, want.collect()), key=str) and len(got) == 9
     assert {r[-1] for r in got} == {0, 1}
     # What a flight turned out to be has no part in its score.
     later = arrived.withColumns({c: F.lit(None).cast("double") for c in ("DEP_DELAY", "ARR_DELAY", "DELAY_DUE_CARRIER")})
-    assert sorted(map(tuple, predict(M.score(add_features(later), model), -0.2).select(*SCORED_COLUMNS).collect()), key=str) == got
+    assert sorted(map(tuple, predict(M.score(add_features(later), model), threshold).select(*SCORED_COLUMNS).collect()), key=str) == got
