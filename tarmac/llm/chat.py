@@ -3,7 +3,8 @@
 Each turn is written as ``<|im_start|>role``, a line feed, the text and ``<|im_end|>`` with a line
 feed. The parser cuts at the end marks and takes one backslash out of any mark that has some.
 Every turn is first written as it is and read back; where the result is not that one turn, its
-control strings get a backslash (``<\\|im_end|>``), which the parser removes again. The finished
+control strings get a backslash (``<\\|im_end|>``), which the parser removes again, and a line feed in
+its role becomes ``<|im_line|>``. The finished
 conversation is read back once more as a whole, and a difference stops the job.
 """
 
@@ -13,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
-MARK = r"<(\\*)\|im_(start|end)\|>"
-ESCAPED_MARK = r"<\\(\\*)\|im_(start|end)\|>"
+LINE = "<|im_line|>"
+MARK = r"<(\\*)\|im_(start|end|line)\|>"
+ESCAPED_MARK = r"<\\(\\*)\|im_(start|end|line)\|>"
 
 
 def escape(text: Column) -> Column:
@@ -37,7 +39,7 @@ def parse(formatted: Column) -> Column:
     def turn(piece: Column) -> Column:
         body = F.substring(piece, F.lit(len(START) + 1), F.length(piece))
         role = F.substring_index(body, "\n", 1)
-        return F.struct(unescape(role).alias("role"), unescape(F.substring(body, F.length(role) + 2, F.length(body))).alias("text"))
+        return F.struct(unescape(F.replace(role, F.lit(LINE), F.lit("\n"))).alias("role"), unescape(F.substring(body, F.length(role) + 2, F.length(body))).alias("text"))
 
     return F.transform(F.slice(pieces, F.lit(1), F.size(pieces) - 1), turn)
 
@@ -48,7 +50,7 @@ def _safe(role: Column, text: Column) -> Column:
     back = parse(render(role, text))
     same = (back == plain) & ~F.contains(text, F.lit(START)) & ~F.contains(text, F.lit("<|im_end|>"))
     return F.when(same, F.struct(role.alias("role"), text.alias("text"))).otherwise(
-        F.struct(escape(role).alias("role"), escape(text).alias("text"))
+        F.struct(F.replace(escape(role), F.lit("\n"), F.lit(LINE)).alias("role"), escape(text).alias("text"))
     )
 
 
@@ -57,14 +59,13 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
     A segment says whether it is under the loss mask: the texts of assistant turns are, and nothing
     else. Turns are ordered by number, those without one last, equal numbers by role and text. A null
-    text or role counts as empty, a line feed in a role as a space. Repeated rows are repeated turns; an
-    empty table gives no rows. A conversation is one value and so must fit into 2 GB.
+    text or role counts as empty. Repeated rows are repeated turns; an empty table gives no rows. A conversation is one value and so must fit into 2 GB.
     """
     rows = turns.select(
         "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
-        F.translate(F.coalesce("role", F.lit("")), "\n", " ").alias("role"),
+        F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     ).withColumn("safe", _safe(F.col("role"), F.col("text")))
     chats = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text", "safe"))).alias("turns"))
