@@ -6,7 +6,8 @@ themselves: of every 20 neighbouring runs the one with the smallest hash. A pass
 more therefore has a hashed run in common with each of its copies, however both are broken into lines.
 
 Where a run occurs more than once in the corpus, its first occurrence (by doc_id, then place) stays, and
-all later ones go; overlapping runs merge into one longer passage. A copy that starts or ends within a
+all later ones go; overlapping runs merge into one longer passage. A run that overlaps the first occurrence
+is part of it and stays, so a line repeated a few times in a row is left alone. A copy that starts or ends within a
 line can leave up to 19 words at that end.
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import words
 from tarmac.llm.tables import read_documents
+from tarmac.sources.layers import materialize
 
 WINDOW = 3
 RUN_DOUBLINGS = 5
@@ -104,9 +106,12 @@ def without_runs(text: str, runs: list[dict]) -> tuple[str, int]:
 
 def repeated_runs(windows: DataFrame) -> DataFrame:
     """doc_id and runs, an array of (first, last), for the windows that have an earlier copy."""
-    place = F.struct("doc_id", "first")
+    place = F.struct("doc_id", "first", "last")
     kept = windows.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").select("hash", "kept")
-    later = windows.join(kept, "hash").where(place > F.col("kept"))
+    # Written first, so that the join below can split a passage that very many documents have.
+    kept = materialize(kept, "repeated-hashes")
+    inside = (F.col("doc_id") == F.col("kept.doc_id")) & (F.col("first") < F.col("kept.last"))
+    later = windows.join(kept, "hash").where((place > F.col("kept")) & ~inside)
     return later.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
