@@ -21,6 +21,25 @@ SEED = 20240229
 BLOCK_ROWS = 50_000
 
 
+def hypergeometric(random: np.random.Generator, good: int, bad: int, drawn: int) -> int:
+    """How many of ``drawn`` rows, taken without return, are among the ``good`` ones; for totals of any size.
+
+    One uniform number is looked up in the distribution. Its terms follow from each other by a simple ratio
+    and are summed up as far as they can matter: within 12 standard deviations and 50 of the mean.
+    """
+    total = good + bad
+    if not total or not drawn:
+        return 0
+    mean = drawn * good / total
+    reach = 12 * (mean * (bad / total) * (total - drawn) / max(total - 1, 1)) ** 0.5 + 50
+    low, high = max(0, drawn - bad, int(mean - reach)), min(drawn, good, int(mean + reach))
+    k = np.arange(low, high, dtype=float)
+    terms = np.log(good - k) + np.log(drawn - k) - np.log(k + 1) - np.log(bad - drawn + k + 1)
+    terms = np.concatenate([[0.0], np.cumsum(terms)])
+    upto = np.cumsum(np.exp(terms - terms.max()))
+    return low + int(np.searchsorted(upto, random.random() * upto[-1], "right"))
+
+
 def draw_counts(partition_rows: list[int], shards: int, seed: int) -> np.ndarray:
     """Rows that each partition (first axis) sends to each shard; sums are exact on both axes."""
     total = sum(partition_rows)
@@ -29,25 +48,18 @@ def draw_counts(partition_rows: list[int], shards: int, seed: int) -> np.ndarray
     random = np.random.default_rng(seed)
     drawn = np.zeros((len(partition_rows), shards), np.int64)
     for i, rows in enumerate(partition_rows):
-        # The marginal method draws shard by shard; its generator takes totals below a thousand million.
-        drawn[i] = random.multivariate_hypergeometric(room, rows, method="marginals") if total < 10**9 else _draw_large(random, room, rows)
+        drawn[i] = _deal(random, room, rows)
         room -= drawn[i]
     return drawn
 
 
-def _draw_large(random: np.random.Generator, room: np.ndarray, rows: int) -> np.ndarray:
-    """As the library's draw, for totals it does not take: halves the set of shards until one is left.
-
-    The count for half of the shards is a rounded normal value with the exact mean and variance.
-    """
+def _deal(random: np.random.Generator, room: np.ndarray, rows: int) -> np.ndarray:
+    """A multivariate hypergeometric draw: the rows for one half of the shards, then for the halves of each half."""
     if len(room) == 1:
         return np.array([rows])
     half = len(room) // 2
-    left, total = int(room[:half].sum()), int(room.sum())
-    share = left / max(total, 1)
-    spread = np.sqrt(rows * share * (1 - share) * (total - rows) / max(total - 1, 1))
-    mine = int(np.clip(round(random.normal(rows * share, spread)), max(0, rows - (total - left)), min(rows, left)))
-    return np.concatenate([_draw_large(random, room[:half], mine), _draw_large(random, room[half:], rows - mine)])
+    mine = hypergeometric(random, int(room[:half].sum()), int(room[half:].sum()), rows)
+    return np.concatenate([_deal(random, room[:half], mine), _deal(random, room[half:], rows - mine)])
 
 
 def shuffle_into_shards(rows: DataFrame, key: str, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
