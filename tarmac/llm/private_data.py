@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +32,11 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBER = re.compile(r"(?<![\w.,-])[0-9](?:[ ./-]?[0-9]){6,}+(\w?)")
+WORD = re.compile(r"\S+")
 HANDLE = re.compile(r"@[^\s@<>\"',;]+")
 
 TRUSTED = 0.8
 LEAST_SEEDS = 5  # different known identifiers that a context needs
-CONTEXT_CHARS = 80
 
 SPANS = "array<struct<kind:string, start:bigint, end:bigint, context:string, name:string>>"
 
@@ -90,10 +91,29 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int,
     return [(a, b) for a, b in found if reach[bisect_left(starts, b)] <= a]
 
 
-def _context(text: str, start: int) -> str | None:
-    """The two words before a place, in lower case; None at the start of a text."""
-    before = text[max(0, start - CONTEXT_CHARS) : start].lower().split()
-    return " ".join(before[-2:]) if before else None
+def contexts(text: str, places: list[int]) -> dict[int, str | None]:
+    """Hashes of the two words before each place, whatever their case; None at the start of a text.
+
+    Of a word that the place is in, the part before it counts. Such parts are hashed as they grow, so a
+    long word full of identifiers is read once.
+    """
+    words = [m.span() for m in WORD.finditer(text)] if places else []
+    starts = [a for a, _ in words]
+    found: dict[int, str | None] = {}
+    at, done, part, before = -1, 0, xxhash.xxh3_64(), ""
+    for place in sorted(set(places)):
+        last = bisect_left(starts, place) - 1
+        if last < 0:
+            found[place] = None
+            continue
+        if last != at:
+            at, done, part = last, starts[last], xxhash.xxh3_64()
+            before = xxhash.xxh3_64_hexdigest(text[slice(*words[last - 1])].casefold()) if last else ""
+        end = min(place, words[last][1])
+        part.update(text[done:end].casefold())
+        done = end
+        found[place] = f"{before} {part.hexdigest()}"
+    return found
 
 
 def _name(kind: str | None, text: str) -> str:
@@ -112,7 +132,8 @@ def find_spans(docs: DataFrame) -> DataFrame:
                 text = value.as_py() or ""
                 base = base_spans(text)
                 spans = base + [(None, *x) for x in candidates(text, base)]
-                rows.append([(k, a, b, _context(text, a), _name(k, text[a:b])) for k, a, b in spans])
+                before = contexts(text, [a for _, a, _ in spans])
+                rows.append([(k, a, b, before[a], _name(k, text[a:b])) for k, a, b in spans])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(item))], ["doc_id", "spans"])
 
     return docs.select("doc_id", "text").mapInArrow(find, f"doc_id bigint, spans {SPANS}")
