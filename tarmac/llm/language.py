@@ -2,8 +2,9 @@
 
 A known word adds its log frequency in each language. An unseen word is judged by the longest of
 its character runs that are known: those of four characters, else three, two or one. Words and
-runs are counted over all labelled training documents; the model keeps the most frequent ones of
-each language, so its size does not grow with the corpus.
+runs are counted over all labelled training documents; the model keeps those that are most frequent in
+some language, with their counts in all of them, so its size does not grow with the corpus. Of languages
+that fit equally well, the first in the order of their names is given.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import read_documents
+from tarmac.operators.evaluate import values_at_ranks
 from tarmac.sources.layers import materialize
 
-WORDS_PER_LANGUAGE = 20_000
-RUNS_PER_LANGUAGE = 10_000
+MOST_WORDS = 80_000
+MOST_RUNS = 40_000
 LONGEST_RUN = 4
 UNKNOWN = "und"
 HELD_ENTRIES = 300_000
@@ -128,18 +130,26 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
+def most_telling(counts: DataFrame, name: str, most: int) -> dict[tuple[str, str], int]:
+    """Counts by (lang, name) of up to ``most`` names, in every language they occur in.
+
+    Names go by their share of all counts of the language in which that is highest; those that share the
+    last place are left out together.
+    """
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    shares = counts.join(totals, "lang").groupBy(name).agg(F.max(F.col("n") / F.col("total")).alias("share"), F.collect_list(F.struct("lang", "n")).alias("counts"))
+    shares = materialize(shares, "language-shares")
+    bound = values_at_ranks(shares, "share", lambda total: [total - most] if total > most else []).first()
+    kept = shares.where(F.col("share") > (bound.threshold if bound else 0.0))
+    return {(x.lang, r[name]): x.n for r in kept.select(name, "counts").collect() for x in r.counts}
+
+
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """A model of every language that ``docs`` names, from all texts with one."""
     words = materialize(count_words(docs), "language-words")
     runs = materialize(count_runs(words), "language-runs")
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())
-
-    def most_frequent(counts: DataFrame, name: str, limit: int) -> dict[tuple[str, str], int]:
-        return {
-            (r.lang, r[name]): r.n for lang in languages for r in counts.where(F.col("lang") == lang).orderBy(F.desc("n"), name).limit(limit).collect()
-        }
-
-    return LanguageModel(languages, most_frequent(words, "word", WORDS_PER_LANGUAGE), most_frequent(runs, "run", RUNS_PER_LANGUAGE))
+    return LanguageModel(languages, most_telling(words, "word", MOST_WORDS), most_telling(runs, "run", MOST_RUNS))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
