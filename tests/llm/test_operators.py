@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on small made-up rows."""
 
+import hashlib
 import os
 import re
 import zlib
@@ -276,3 +277,72 @@ def test_mixed_copies_lie_apart(spark):
     # Two neighbours are copies by chance in n (n - 1) of all N (N - 1) ordered pairs.
     chance = sum(n * (n - 1) for n in copies.values()) / len(read)
     assert sum(a == b for a, b in zip(read, read[1:])) <= chance + 4 * chance**0.5 + 1
+
+
+def test_chat_digests_of_odd_roles(spark):
+    # Made-up roles with line feeds and control strings, and a very long text.
+    turns = [("a\nb", "x"), ("<|im_line|>", "<|im_line|>\n"), ("<\\|im_line|>\n", ""), ("assistant", "y\n" * 50_000), ("\n", "<|im_end|>"), ("assistant", "é<|im_start|>")]
+    frame = spark.createDataFrame([(5, i, role, text) for i, (role, text) in enumerate(turns)], CONVERSATIONS)
+    row = chat.chat_digests(frame.withColumns({c: F.lit("own") for c in ("turns", "safe", "segments", "formatted")})).first()
+    loss = "".join(text for role, text in turns if role == "assistant")
+    assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest()
+    assert (row.n_turns, row.loss_chars, row.loss_sha256) == (len(turns), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+
+
+def test_lines_repeated_in_place_stay(spark):
+    # Made-up documents: a line five times in a row, one with a passage that comes again further on, and copies of both.
+    refrain, passage = "\n".join(["la la la"] * 5), "one line\ntwo lines\nthree lines"
+    rows = [(1, refrain), (2, f"{passage}\nbetween\n{passage}\nend"), (3, f"start\n{refrain}\n{passage}")]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {1: refrain, 2: f"{passage}\nbetween\nend", 3: "start"}
+
+
+def test_draws_follow_the_hypergeometric_law():
+    random = np.random.default_rng(12)
+    for good, bad, drawn in ((7, 5, 6), (400, 1600, 300), (1, 10**6, 1000)):
+        mine = [sharding.hypergeometric(random, good, bad, drawn) for _ in range(20_000)]
+        other = random.hypergeometric(good, bad, drawn, 20_000)
+        assert abs(np.mean(mine) - np.mean(other)) < 0.05 * np.std(other) + 1e-3
+        assert abs(np.std(mine) - np.std(other)) < 0.05 * np.std(other) + 1e-2
+    sizes = [3 * 10**9, 1, 7 * 10**9, 10**6]
+    counts = sharding.draw_counts(sizes, 7, 3)
+    assert counts.sum(axis=1).tolist() == sizes and np.ptp(counts.sum(axis=0)) <= 1 and (counts >= 0).all()
+    assert abs(counts[0] - sizes[0] / 7).max() < 6 * (sizes[0] / 7) ** 0.5
+
+
+def test_document_shards(spark, sf001):
+    texts = {r.doc_id: (r.text or "").encode() for r in read_documents(spark, sf001).collect()}
+    rows = sharding.document_shards(spark, sf001).collect()
+    assert {r.doc_id: (r["size"], r.text_crc32) for r in rows} == {i: (len(x) + 16, zlib.crc32(x)) for i, x in texts.items()} and len(rows) == len(texts)
+    sizes = Counter(r.shard for r in rows)
+    assert set(sizes) == set(range(40)) and max(sizes.values()) - min(sizes.values()) <= 1
+    assert {(r.shard, r.slot) for r in rows} == {(shard, i) for shard, n in sizes.items() for i in range(n)}
+
+
+def test_contexts_are_whole_words():
+    long = "x" * 500
+    text = f"A{long} {long}B 1234567 c{long} {long}B 1234567,7654321"
+    places = [m.start() for m in re.finditer(r"\d{7}", text)]
+    first, second, inside = (private_data.contexts(text, places)[i] for i in places)
+    assert len({first, second, inside}) == 3
+    assert private_data.contexts(text.upper(), places)[places[0]] == first
+    assert private_data.contexts(f"a {text}", [places[0] + 2])[places[0] + 2] == first
+    assert private_data.contexts("1234567", [0]) == {0: None}
+
+
+def test_vocabulary_has_true_counts_in_every_language(spark):
+    # Made-up counts: "shared" is rare in one language; the others tie for the last place.
+    counts = [("a", "shared", 50), ("b", "shared", 1), ("a", "own", 30), ("b", "other", 60), ("a", "x", 1), ("a", "y", 1)]
+    frame = spark.createDataFrame(counts, "lang string, word string, n bigint")
+    assert language.most_telling(frame, "word", 4) == {(lang, word): n for lang, word, n in counts[:4]}
+    assert len(language.most_telling(frame, "word", 5)) == 6
+
+
+def test_languages_of_odd_texts(spark):
+    rows = [(i, "the house and the tree", "en") for i in range(5)] + [(i, "das haus und der baum", "de") for i in range(5, 10)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    texts = [None, "", "12 34 !?", "THE TREE", "der baum " * 50_000, "baumhaus"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("score", F.lit("own"))
+    got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(frame, model).collect()}
+    assert [got[i][0] for i in range(6)] == ["und", "und", "und", "en", "de", "de"]
+    assert all(0 <= score <= 1 for _, score in got.values())
