@@ -77,17 +77,17 @@ def airline_reliability(flights: DataFrame) -> DataFrame:
     return counts.join(ranks, F.col("AIRLINE_CODE").eqNullSafe(F.col("code")), "left").drop("code").orderBy("AIRLINE_CODE")
 
 
-def top_k(df: DataFrame, by: str, k: int, tiebreak: Sequence[str | Column] = ()) -> DataFrame:
-    """The ``k`` rows with the highest ``by``, ties broken by ``tiebreak`` ascending.
+def top_k(df: DataFrame, by: str, k: int | None, tiebreak: Sequence[str | Column] = ()) -> DataFrame:
+    """The ``k`` rows (all, if None) with the highest ``by``, ties broken by ``tiebreak`` ascending.
 
     Planned as ``TakeOrderedAndProject``: each task keeps its own top ``k``
     and only those reach the final merge.
     """
     order = [F.desc(by)] + [F.asc(t) if isinstance(t, str) else t for t in tiebreak]
-    return df.orderBy(*order).limit(k)
+    return df.orderBy(*order) if k is None else df.orderBy(*order).limit(k)
 
 
-def top_routes(routes: DataFrame, k: int = 10) -> DataFrame:
+def top_routes(routes: DataFrame, k: int | None = 10) -> DataFrame:
     """The ``k`` routes with the highest rounded mean delay; no minimum flight count."""
     return top_k(routes, "avg_delay_min", k, ("ORIGIN", "DEST"))
 
@@ -146,7 +146,7 @@ def delay_report_groups(clean: DataFrame, date_col: str = "FL_DATE") -> DataFram
     )
 
 
-def split_delay_reports(groups: DataFrame, top: int = 10) -> dict[str, DataFrame]:
+def split_delay_reports(groups: DataFrame, top: int | None = 10) -> dict[str, DataFrame]:
     """The four curated reports, in their report order, from ``delay_report_groups``."""
 
     def of(name: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tarmac.plans.reports import DELAYS_BY_AIRLINE_SQL, MONTHLY_SUMMARY_SQL
 from tarmac.sources import csv_files as C
 from tarmac.sources.layers import CLEAN, CURATED, layer_path, read_layer, read_table, scratch_root, write_layer
 from tarmac.sources.publish import TOP_RISK_AIRLINES_SQL, publish_to_catalog, read_catalog_table
-from tarmac.sources.tables import read_csv_lines, table_path
+from tarmac.sources.tables import read_csv_lines, read_flight_arrivals, table_path
 
 # ---------------------------------------------------------------- layers
 
@@ -76,6 +76,13 @@ def clean_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_AND_REPORT_SQL = LABELLED_ROWS_SQL
 
 
+def merge_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load job over a lake of ``data_dir``'s clean flights: adds the arrived flights it lacks and returns the new reports."""
+    root = scratch_root(spark, "load")
+    write_clean_layer(spark, data_dir, root)
+    return J.load_arrivals(spark, read_flight_arrivals(spark, data_dir), root)
+
+
 def monthly_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly job over the clean layer of ``data_dir``'s flights; returns the monthly summary."""
     root = scratch_root(spark, "monthly")

@@ -27,7 +27,8 @@ from tarmac.operators import evaluate as E
 from tarmac.operators import model as M
 from tarmac.operators.monthly import monthly_summary, write_by_month
 from tarmac.operators.prepare import add_features, assign_split, clean_flights, random_split, row_draw
-from tarmac.operators.reports import RISK_PROFILES, delay_report_groups, ordered_profile, reports_in_one, split_delay_reports
+from tarmac.operators.reports import REPORT_KEYS, RISK_PROFILES, delay_report_groups, ordered_profile, reports_in_one, split_delay_reports
+from tarmac.schema import FLIGHT_COLUMNS
 from tarmac.sources.csv_files import ingest_lines, read_line_files
 from tarmac.sources.layers import CLEAN, CURATED, RAW, layer_path, materialize, read_layer, read_table, write_layer
 from tarmac.sources.publish import TOP_RISK_AIRLINES_SQL, TOP_RISK_HOURS_SQL, publish_to_catalog, read_catalog_table
@@ -79,6 +80,18 @@ class ReportRun:
     clean_rows: int
 
 
+def write_reports(clean: DataFrame, root: str, fmt: str = "parquet") -> tuple[dict[str, str], int]:
+    """Replace the four curated delay reports by those of ``clean``; returns their paths and the clean rows."""
+    groups = delay_report_groups(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reports = split_delay_reports(groups)
+        paths = {name: write_layer(df.coalesce(1), root, CURATED, name, fmt) for name, df in reports.items()}
+        cause_totals = reports["delays_by_cause"].agg(F.sum("total_flights")).first()[0]
+    finally:
+        groups.unpersist()
+    return paths, int(cause_totals or 0)
+
+
 def run_reports(spark: SparkSession, raw_path: str, root: str, raw_format: str = "parquet", fmt: str = "parquet") -> ReportRun:
     """Batch job: raw flights to the clean layer and four curated reports.
 
@@ -98,14 +111,7 @@ def run_reports(spark: SparkSession, raw_path: str, root: str, raw_format: str =
     raw_rows = raw.count()
     clean_path = write_layer(clean_flights(raw), root, CLEAN, CLEAN_TABLE, fmt)
     clean = read_layer(spark, root, CLEAN, CLEAN_TABLE, S.CLEAN_FLIGHTS, fmt)
-    groups = delay_report_groups(clean).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        reports = split_delay_reports(groups)
-        paths = {name: write_layer(df.coalesce(1), root, CURATED, name, fmt) for name, df in reports.items()}
-        cause_totals = reports["delays_by_cause"].agg(F.sum("total_flights")).first()[0]
-    finally:
-        groups.unpersist()
-    clean_rows = int(cause_totals or 0)
+    paths, clean_rows = write_reports(clean, root, fmt)
     log.info("raw rows: %d, clean rows: %d", raw_rows, clean_rows)
     return ReportRun(clean_path, paths, raw_rows, clean_rows)
 
@@ -115,6 +121,30 @@ def read_reports(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     return reports_in_one({name: read_layer(spark, root, CURATED, name, schema, fmt) for name, schema in REPORT_SCHEMAS.items()})
 
 
+def load_arrivals(spark: SparkSession, arrivals: DataFrame, root: str) -> DataFrame:
+    """Load job: add arrived flights that the clean layer lacks, each once, and bring the reports up to date.
+
+    Flights are equal if all columns that arrivals have of them are, NULLs included. The new rows are worked
+    out and written aside before they are appended, so loading the same arrivals again, also after a failure, adds
+    nothing twice. Returns ``read_reports`` with new_flights: how many of total_flights are new.
+    """
+    clean = read_layer(spark, root, CLEAN, CLEAN_TABLE, S.CLEAN_FLIGHTS)
+    arrived = clean_flights(arrivals.select(*FLIGHT_COLUMNS)).dropDuplicates(list(FLIGHT_COLUMNS))
+    held = clean.select(*FLIGHT_COLUMNS).distinct()
+    same = [arrived[c].eqNullSafe(held[c]) for c in FLIGHT_COLUMNS]
+    new = arrived.join(held, same, "left_anti")
+    lacking = [F.lit(None).cast(f.dataType).alias(f.name) for f in S.CLEAN_FLIGHTS.fields if f.name not in new.columns]
+    new = materialize(new.select("*", *lacking).select(*S.CLEAN_FLIGHTS.fieldNames()), "new-flights")
+    new.write.mode("append").parquet(layer_path(root, CLEAN, CLEAN_TABLE))
+    write_reports(read_layer(spark, root, CLEAN, CLEAN_TABLE, S.CLEAN_FLIGHTS), root)
+
+    reports, added = read_reports(spark, root), reports_in_one(split_delay_reports(delay_report_groups(new), top=None))
+    keys = ["report", *REPORT_KEYS]
+    added = added.select(*keys, F.col("total_flights").alias("new_flights")).alias("added")
+    joined = reports.alias("all").join(added, [F.col(f"all.{c}").eqNullSafe(F.col(f"added.{c}")) for c in keys], "left")
+    return joined.select("all.*", F.coalesce("new_flights", F.lit(0)).cast("bigint").alias("new_flights"))
+
+
 def run_monthly(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Monthly job: per-month summary of the clean layer and one partition of rows per month.
 
@@ -274,6 +304,7 @@ __all__ = [
     "ModelRun",
     "ReportRun",
     "evaluation_row",
+    "load_arrivals",
     "model_input",
     "published",
     "published_rankings",

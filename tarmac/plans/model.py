@@ -15,6 +15,7 @@ from tarmac.operators import backtest
 from tarmac.operators import evaluate as E
 from tarmac.operators import model as M
 from tarmac.operators import reports as R
+from tarmac.operators.calibrate import add_probability
 from tarmac.operators.prepare import add_features
 from tarmac.plans.flights import KEYED_ROWS_SQL
 from tarmac.plans.inputs import clean_input, keyed_input, keyed_model, train_rows
@@ -368,6 +369,15 @@ def fit_and_save(spark: SparkSession, data_dir: str, path: str) -> None:
     M.save_model(model, E.chosen_threshold(best), path)
 
 
+def calibrated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of delay of every test flight, from its score (to 6 decimals) and the validation flights."""
+    keyed, model = keyed_model(spark, data_dir)
+    held = M.score(keyed.filter(F.col("split") != F.lit("train")), model).withColumn("SCORE", F.round("SCORE", 6))
+    held = materialize(held.select(*FLIGHT_KEY, "IS_DELAYED", "SCORE", "split"), "heldout-scores")
+    test, val = (held.filter(F.col("split") == F.lit(s)).drop("split") for s in ("test", "validation"))
+    return add_probability(test, val)
+
+
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the classifier predicts a year's delays when fitted and tuned on the years before it."""
     return backtest.yearly_backtest(add_features(clean_input(spark, data_dir)).withColumn(backtest.YEAR, F.year("FL_DATE")))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import DELAY_CAUSES
 from tarmac.operators import monthly as MO
 from tarmac.operators import reports as R
+from tarmac.operators.like_for_like import like_for_like
+from tarmac.operators.prepare import add_features
 from tarmac.plans.flights import LABELLED_ROWS_SQL
 from tarmac.plans.inputs import clean_input
 from tarmac.sources.tables import read_flight_arrivals, read_flight_records
@@ -51,6 +53,11 @@ GROUP BY AIRLINE_CODE ORDER BY AIRLINE_CODE NULLS FIRST
 """
 
 
+def airline_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airline: its mean departure delay, and what it would be in the routes, hours and months of all airlines."""
+    return like_for_like(add_features(clean_input(spark, data_dir)))
+
+
 def delays_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ordered route: mean departure delay and flights, every route."""
     return R.delays_by_route(clean_input(spark, data_dir))

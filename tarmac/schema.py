@@ -85,6 +85,9 @@ FLIGHT_ARRIVALS = T.StructType(
     ]
 )
 
+# Columns of an arriving row that describe the flight, not its delivery.
+FLIGHT_COLUMNS = tuple(c for c in FLIGHT_ARRIVALS.fieldNames() if c not in ("FILE_NAME", "ARRIVED_AT"))
+
 # Raw CSV files held as text lines.
 CSV_LINES = T.StructType(
     [

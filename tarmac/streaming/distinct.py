@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.schema import FLIGHT_ARRIVALS
+from tarmac.schema import FLIGHT_ARRIVALS, FLIGHT_COLUMNS
 from tarmac.streaming.queries import for_each_batch, start
 
-FLIGHT_COLUMNS = tuple(c for c in FLIGHT_ARRIVALS.fieldNames() if c not in ("FILE_NAME", "ARRIVED_AT"))
-
 DISTINCT_FLIGHTS = T.StructType(
     [FLIGHT_ARRIVALS[c] for c in FLIGHT_COLUMNS]
     + [T.StructField("first_arrived_at", T.TimestampType()), T.StructField("deliveries", T.LongType()), T.StructField("batch", T.LongType())]
