@@ -6,7 +6,11 @@ Jobs:
 * ``monthly``  clean layer -> monthly summary and month partitions
 * ``model``    clean layer -> risk profiles, tuned classifier, predictions and metrics
 * ``publish``  curated risk profiles -> catalog tables; prints the ten riskiest airlines
+* ``lake``     all of these in turn
+* ``load``     arrived flights -> clean layer and reports, each flight once
 * ``stream-summary`` / ``stream-partitions``  landing folder -> monthly summary / month partitions
+* ``stream-distinct``  landing folder -> a table in which every flight stands once
+* ``stream-scores``    landing folder -> predicted delays, from the model that ``model`` saved
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and ``spark.checkpoint.dir`` are set by ``spark-submit`` as usual.
@@ -22,8 +26,11 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tarmac.plans import jobs as J
+from tarmac.schema import FLIGHT_ARRIVALS
 from tarmac.sources.layers import RAW, layer_path
 from tarmac.streaming import monthly as ST
+from tarmac.streaming.distinct import start_distinct_flights
+from tarmac.streaming.scoring import start_scoring
 
 
 def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
@@ -52,12 +59,25 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     publish.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the layers")
     publish.add_argument("--location", help="folder for the published tables; default <root>/published")
 
-    for name in ("stream-summary", "stream-partitions"):
+    lake = sub.add_parser("lake", help="all batch jobs in turn, from raw flights to published tables")
+    lake.add_argument("--root", required=True)
+    lake.add_argument("--raw", help="raw flights folder; default <root>/raw/flight_records")
+    lake.add_argument("--raw-format", default="parquet", choices=["parquet", "csv"])
+    lake.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the layers")
+    lake.add_argument("--location", help="folder for the published tables; default <root>/published")
+
+    load = sub.add_parser("load", help="add arrived flights to a Parquet lake")
+    load.add_argument("--root", required=True)
+    load.add_argument("--arrivals", required=True, help="folder of arrived flight files")
+
+    for name in ("stream-summary", "stream-partitions", "stream-distinct", "stream-scores"):
         stream = sub.add_parser(name, help="run a streaming job over a landing folder")
         stream.add_argument("--landing", required=True)
         stream.add_argument("--output", required=True)
         stream.add_argument("--checkpoint", required=True)
         stream.add_argument("--max-files-per-trigger", type=int)
+        if name == "stream-scores":
+            stream.add_argument("--model", required=True, help="folder of the saved model, <root>/curated/delay_model")
         stream.add_argument("--every", help="run continuously with this trigger interval, e.g. '5 minutes'")
     return parser.parse_args(argv)
 
@@ -79,8 +99,19 @@ def main(argv: Sequence[str] | None = None) -> dict:
         top = J.run_publish(spark, args.root, args.location or f"{args.root.rstrip('/')}/published", args.format)
         hours = J.published_top_hours(spark)
         result = {"top_airlines": [r.asDict() for r in top.collect()], "top_hours": [r.asDict() for r in hours.collect()]}
+    elif args.job == "lake":
+        raw, location = args.raw or layer_path(args.root, RAW, "flight_records"), args.location or f"{args.root.rstrip('/')}/published"
+        result = {"riskiest": [r.asDict() for r in J.run_lake(spark, raw, args.root, location, args.raw_format, args.format).collect()]}
+    elif args.job == "load":
+        reports = J.load_arrivals(spark, spark.read.schema(FLIGHT_ARRIVALS).parquet(args.arrivals), args.root)
+        result = {"new_flights": reports.filter("report = 'airline'").agg({"new_flights": "sum"}).first()[0]}
     else:
-        start = ST.start_monthly_summary if args.job == "stream-summary" else ST.start_month_partitions
+        start = {
+            "stream-summary": ST.start_monthly_summary,
+            "stream-partitions": ST.start_month_partitions,
+            "stream-distinct": start_distinct_flights,
+            "stream-scores": lambda stream, *paths, **when: start_scoring(stream, args.model, *paths, **when),
+        }[args.job]
         stream = ST.arrivals_stream(spark, args.landing, args.max_files_per_trigger)
         query = start(stream, args.output, args.checkpoint, available_now=args.every is None, processing_time=args.every)
         query.awaitTermination()

@@ -1,33 +1 @@
 """Column expressions built from Spark built-ins."""
-
-from tarmac.functions.columns import (
-    DELAY_CAUSES,
-    DELAY_LIMIT_MIN,
-    NO_DELAY,
-    exceeds,
-    first_positive,
-    hash_bucket,
-    hhmm_hour,
-    key_text,
-    mean2,
-    rate_pct,
-    round_half_away,
-    safe_ratio,
-    width_band,
-)
-
-__all__ = [
-    "DELAY_CAUSES",
-    "DELAY_LIMIT_MIN",
-    "NO_DELAY",
-    "exceeds",
-    "first_positive",
-    "hash_bucket",
-    "hhmm_hour",
-    "key_text",
-    "mean2",
-    "rate_pct",
-    "round_half_away",
-    "safe_ratio",
-    "width_band",
-]

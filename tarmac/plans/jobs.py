@@ -39,6 +39,7 @@ INGESTED_FLIGHTS = "flights_ingested"
 CLEAN_TABLE = "flights_clean"
 PREDICTIONS = "predictions"
 MODEL_METRICS = "model_metrics"
+SAVED_MODEL = "delay_model"
 MONTHLY_FLIGHTS = "monthly_flights"
 MONTHLY_SUMMARY = "monthly_summary"
 
@@ -211,8 +212,8 @@ def run_model(
 ) -> ModelRun:
     """Model job: fit on train, tune on validation, evaluate on test, replace curated outputs.
 
-    Writes the four risk profiles, ``predictions`` (test rows) and
-    ``model_metrics`` (one row) to the curated layer. The clean layer is
+    Writes the four risk profiles, ``predictions`` (test rows), ``model_metrics`` (one row) and the
+    model itself, for scoring later flights, to the curated layer. The clean layer is
     scanned twice and never copied: once to fit on train rows, once to
     score every held-out row, whose narrow scores are written once and then
     serve both tuning (validation) and prediction (test). The keyed split is
@@ -238,6 +239,9 @@ def run_model(
     best = tune(val, exact_candidates).first()
     threshold, val_bal = float(best["threshold"]), float(best["balanced_accuracy"])
 
+    paths[SAVED_MODEL] = layer_path(root, CURATED, SAVED_MODEL)
+    M.save_model(model, threshold, paths[SAVED_MODEL])
+
     test = held.filter(F.col("split") == "test")
     predicted = E.predict(test, threshold).select(*PREDICTION_COLUMNS)
     paths[PREDICTIONS] = write_layer(predicted, root, CURATED, PREDICTIONS, fmt)
