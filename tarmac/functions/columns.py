@@ -104,3 +104,9 @@ def rate_pct(flag: str | Column) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den`` as double, or 0.0 when the denominator is 0."""
     return F.when(den == F.lit(0), F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
+
+
+def clock_minute(date: str | Column, hhmm: str | Column) -> Column:
+    """Minutes from 1970-01-01 to an ``hhmm`` clock time on ``date``; 2400 is the following midnight."""
+    time = col_of(hhmm).cast("bigint")
+    return F.unix_date(col_of(date)) * F.lit(1440) + F.floor(time / F.lit(100)) * F.lit(60) + time % F.lit(100)

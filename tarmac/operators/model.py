@@ -170,7 +170,7 @@ def _weights(stats: DataFrame, features: Mapping[str, Sequence[str]], pr: Prior,
     for name, cols in features.items():
         cond = F.col("gid") == F.lit(grouping_id_of(keys, cols))
         name_of = F.when(cond, F.lit(name)) if name_of is None else name_of.when(cond, F.lit(name))
-    key_cols = [F.col(k) if k in keys else F.lit(None).cast(_key_type(k)).alias(k) for k in KEY_COLUMNS]
+    key_cols = [F.col(k) if k in keys else F.lit(None).cast(_key_type(k)).alias(k) for k in dict.fromkeys([*KEY_COLUMNS, *keys])]
     weight = smoothed_log_odds(F.col("rows"), F.col("delayed"), pr.p, strength)
     return stats.filter(F.col("gid") != F.lit((1 << len(keys)) - 1)).select(name_of.alias("feature"), *key_cols, weight.alias("weight"))
 

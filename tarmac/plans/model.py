@@ -16,6 +16,7 @@ from tarmac.operators import evaluate as E
 from tarmac.operators import model as M
 from tarmac.operators import reports as R
 from tarmac.operators.calibrate import add_probability
+from tarmac.operators.live import compare_live_model, with_live_delay
 from tarmac.operators.prepare import add_features
 from tarmac.plans.flights import KEYED_ROWS_SQL
 from tarmac.plans.inputs import clean_input, keyed_input, keyed_model, train_rows
@@ -383,6 +384,11 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.yearly_backtest(add_features(clean_input(spark, data_dir)).withColumn(backtest.YEAR, F.year("FL_DATE")))
 
 
+def live_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the classifier gains on test flights from knowing how late flights have just left the same airport."""
+    return compare_live_model(with_live_delay(keyed_input(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- evaluation
 
 

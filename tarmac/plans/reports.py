@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import DELAY_CAUSES
 from tarmac.operators import monthly as MO
 from tarmac.operators import reports as R
+from tarmac.operators.connections import missed_connections as count_missed
 from tarmac.operators.like_for_like import like_for_like
 from tarmac.operators.prepare import add_features
 from tarmac.plans.flights import LABELLED_ROWS_SQL
@@ -185,3 +186,23 @@ SELECT CAST(month(FL_DATE) AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS row
   CAST(max(floor(epoch(ARRIVED_AT) / 86400) - (FL_DATE - DATE '1970-01-01')) AS INTEGER) AS max_days_late
 FROM flight_arrivals WHERE FL_DATE IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport: planned connections between flights, how many a late arrival broke, and their share in percent."""
+    return count_missed(clean_input(spark, data_dir))
+
+
+MISSED_CONNECTIONS_SQL = f"""
+WITH planned AS (
+  SELECT *, (FL_DATE - DATE '1970-01-01') * 1440 + CRS_DEP_TIME // 100 * 60 + CRS_DEP_TIME % 100 AS leaves,
+    (FL_DATE - DATE '1970-01-01') * 1440 + CRS_ARR_TIME // 100 * 60 + CRS_ARR_TIME % 100
+      + CASE WHEN CRS_ARR_TIME < CRS_DEP_TIME THEN 1440 ELSE 0 END AS lands
+  FROM ({LABELLED_ROWS_SQL}) WHERE FL_DATE IS NOT NULL AND CRS_DEP_TIME IS NOT NULL
+)
+SELECT airport, CAST(count(*) AS BIGINT) AS connections, CAST(count(*) FILTER (WHERE slack < 30) AS BIGINT) AS missed,
+  100.0::DOUBLE * count(*) FILTER (WHERE slack < 30) / count(*) AS missed_pct
+FROM (SELECT a.DEST AS airport, d.leaves - a.lands - a.ARR_DELAY + d.DEP_DELAY AS slack
+      FROM planned a JOIN planned d ON d.ORIGIN = a.DEST AND d.DEST <> a.ORIGIN AND d.leaves BETWEEN a.lands + 30 AND a.lands + 240)
+GROUP BY airport
+"""
