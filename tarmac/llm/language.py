@@ -10,7 +10,7 @@ that fit equally well, the first in the order of their names is given.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +27,8 @@ MOST_RUNS = 40_000
 LONGEST_RUN = 4
 UNKNOWN = "und"
 HELD_ENTRIES = 300_000
+HELD_SCORES = 2_000_000
+PIECE_WORDS = 10_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -70,62 +72,99 @@ def count_runs(word_counts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter = Counter()
+            found: dict[str, defaultdict[str, int]] = {}
             for lang, word, n in zip(*(x.to_pylist() for x in batch.columns)):
+                runs = found.setdefault(lang, defaultdict(int))
                 for length in range(1, LONGEST_RUN + 1):
                     for run in character_runs(word, length):
-                        found[lang, run] += n
-            yield pa.RecordBatch.from_pydict(
-                {"lang": pa.array([k[0] for k in found], pa.string()), "run": pa.array([k[1] for k in found], pa.string()), "n": pa.array(found.values(), pa.int64())}
-            )
+                        runs[run] += n
+            for lang, runs in found.items():
+                yield pa.RecordBatch.from_pydict(
+                    {"lang": pa.array([lang] * len(runs), pa.string()), "run": pa.array(runs.keys(), pa.string()), "n": pa.array(runs.values(), pa.int64())}
+                )
 
     return word_counts.mapInArrow(count, "lang string, run string, n bigint").groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
+class LogFrequencies:
+    """Log frequencies of names in each language.
+
+    A name is stored with the languages it occurs in; ``unseen`` has its value in all others.
+    """
+
+    def __init__(self, languages: list[str], counts: dict[tuple[str, str], int]):
+        at = {lang: i for i, lang in enumerate(languages)}
+        names = sorted({name for _, name in counts})
+        self.at = {name: i for i, name in enumerate(names)}
+        place = np.array([self.at[name] for _, name in counts], np.int64)
+        order = np.argsort(place, kind="stable")
+        langs = np.array([at[lang] for lang, _ in counts], np.int32)[order]
+        numbers = np.array(list(counts.values()), float)[order]
+        self.ends = np.searchsorted(place[order], np.arange(len(names) + 1))
+        self.langs, self.gains = langs, np.log(numbers / 0.5 + 1)
+        self.unseen = np.log(0.5 / (np.bincount(langs, numbers, len(languages)) + 1))
+
+    def means(self, groups: list[list[str]]) -> np.ndarray:
+        """One row for each group of known names: their mean in each language."""
+        sizes, width = np.array([len(x) for x in groups], np.int64), len(self.unseen)
+        ids = np.array([self.at[name] for names in groups for name in names], np.int64)
+        counts = self.ends[ids + 1] - self.ends[ids]
+        entries = np.repeat(self.ends[ids + 1] - np.cumsum(counts), counts) + np.arange(counts.sum())
+        cells = np.repeat(np.repeat(np.arange(len(groups)), sizes), counts) * width + self.langs[entries]
+        sums = np.bincount(cells, self.gains[entries], len(groups) * width).reshape(-1, width)
+        return self.unseen + sums / sizes[:, None]
+
+
 class LanguageModel:
-    """Log frequencies by language for known words and character runs."""
+    """Scores texts by the log frequencies of known words and character runs."""
 
     def __init__(self, languages: list[str], words: dict[tuple[str, str], int], runs: dict[tuple[str, str], int]):
         self.languages = languages
-        self.words, self.runs = self._logs(words), self._logs(runs)
+        self.words, self.runs = LogFrequencies(languages, words), LogFrequencies(languages, runs)
         self.row: dict[str, int] = {}
         self.table = np.zeros((1024, len(languages)))
 
-    def _logs(self, counts: dict[tuple[str, str], int]) -> dict[str, np.ndarray]:
-        at = {lang: i for i, lang in enumerate(self.languages)}
-        table: dict[str, np.ndarray] = {}
-        total = np.ones(len(self.languages))
-        for (lang, name), n in counts.items():
-            table.setdefault(name, np.full(len(self.languages), 0.5))[at[lang]] += n
-            total[at[lang]] += n
-        return {name: np.log(n / total) for name, n in table.items()}
-
-    def score(self, word: str) -> np.ndarray:
-        """What one occurrence of the word adds to each language."""
-        if word in self.words:
-            return self.words[word]
+    def _known_runs(self, word: str) -> list[str]:
         for length in range(LONGEST_RUN, 0, -1):
-            known = [self.runs[x] for x in character_runs(word, length) if x in self.runs]
+            known = [x for x in character_runs(word, length) if x in self.runs.at]
             if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages))
-
-    def _find(self, word: str) -> int:
-        at = self.row[word] = len(self.row)
-        if at == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[at] = self.score(word)
-        return at
+                return known
+        return []
+
+    def scores(self, words: list[str]) -> np.ndarray:
+        """One row for each word: what an occurrence of it adds to each language."""
+        out = np.zeros((len(words), len(self.languages)))
+        known = [i for i, word in enumerate(words) if word in self.words.at]
+        if known:
+            out[known] = self.words.means([[words[i]] for i in known])
+        runs = {i: self._known_runs(word) for i, word in enumerate(words) if word not in self.words.at}
+        judged = [i for i, found in runs.items() if found]
+        if judged:
+            out[judged] = self.runs.means([runs[i] for i in judged])
+        return out
+
+    def _rows(self, words: list[str]) -> list[int]:
+        """The rows of ``table`` with the scores of ``words``, which are worked out when first asked for."""
+        if len(self.row) * len(self.languages) > HELD_SCORES:
+            self.row.clear()
+        new = [word for word in set(words) if word not in self.row]
+        if new:
+            first = len(self.row)
+            self.row.update(zip(new, range(first, first + len(new))))
+            while len(self.row) > len(self.table):
+                self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+            self.table[first : first + len(new)] = self.scores(new)
+        return list(map(self.row.__getitem__, words))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
         words = letter_words(text)
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        if len(self.row) > HELD_ENTRIES:
-            self.row.clear()
-        rows = [self.row[w] if w in self.row else self._find(w) for w in words]
-        total = self.table[rows].sum(axis=0)
+        total = np.zeros(len(self.languages))
+        for start in range(0, len(words), PIECE_WORDS):
+            rows = self._rows(words[start : start + PIECE_WORDS])
+            total += self.table[rows].sum(axis=0)
         best = int(np.argmax(total))
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -153,9 +192,14 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred and score for every document, from its text alone."""
+    """doc_id, lang_pred and score for every document, from its text alone.
+
+    A Python worker keeps the model, and the words it has scored, from task to task.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
         for batch in batches:
             found = [model.predict(x.as_py()) for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
