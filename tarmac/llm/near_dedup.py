@@ -7,13 +7,16 @@ hash function serves all documents. The steps:
 2. Inverted lists over the sketches: each run of ``RUN`` neighbouring retained values lists the
    documents that have it. Of a set with all its values retained, a similar set shares a run for
    certain; beyond ``SKETCH`` values, two sets at the limit of 0.8 share none with a chance of 1e-10.
-3. Every document of a list is compared with the list's first one. In a family of copies this
+3. Every document of a list is compared with the list's first one. In a family of close copies this
    joins nearly all members without forming all pairs.
-4. Where a list still holds several groups, documents of different groups are compared, unless the
-   parities of their sets already show too many differences.
-
-A comparison estimates the similarity from the union of both sketches first, and confirms what
-passes on the full sets, which are made from the texts again.
+4. Where a list still holds several groups, documents of different groups are compared within
+   portions of about ``PORTION`` documents. This joins families whose members are often less similar
+   than the limit, with a number of pairs in proportion to the list.
+5. Where a list holds several groups even then, all documents of different groups are compared.
+
+Pairs are dropped at once if the parities of their sets already show too many differences. A
+comparison then estimates the similarity from the union of both sketches, and confirms what passes on
+the full sets, which are made from the texts again.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from tarmac.sources.layers import materialize
 
 SKETCH = 64
 RUN = 3
+PORTION = 32
 PARITIES = [f"parity{i}" for i in range(16)]  # 64 bits each
 
 # Two sets at the limit share 51 of 64 retained values on average, and fewer than this share of them
@@ -122,6 +126,37 @@ def _inverted_lists(sketches: DataFrame) -> DataFrame:
     return postings.join(lists.drop("last"), "key")
 
 
+def _split_lists(lists: DataFrame, groups: DataFrame, size: int | None) -> DataFrame:
+    """The lists that hold several groups, with each document's group (``grp``) and ``portion`` of the list.
+
+    A hash deals the documents of a list into portions of ``size`` to twice as many on average, the same way
+    in lists of like length. Without a size, the whole list is one portion.
+    """
+    groups = groups.withColumnRenamed("component", "grp")
+    grouped = lists.drop("grp", "portion").join(groups, "doc_id", "left").withColumn("grp", F.coalesce("grp", "doc_id"))
+    several = grouped.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
+    portions = F.expr(f"shiftleft(1L, int(log2(greatest(n / {size}, 1))))") if size else F.lit(1)
+    split = grouped.join(several.select("key", "n"), "key").withColumn("portion", F.pmod(F.xxhash64("doc_id"), portions))
+    return materialize(split.drop("n"), "near-split")
+
+
+def _candidates(lists: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that meet in a portion and may be similar by their sizes and parities."""
+    x, y = lists.alias("x"), others.alias("y")
+    differences = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITIES), F.lit(0))
+    # Two documents that also share the run before are compared there, unless one comes without it.
+    pairs = x.join(
+        y,
+        (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.portion") == F.col("y.portion"))
+        & (F.col("x.grp") > F.col("y.grp"))
+        & _similar_sizes(F.col("x.n_shingles"), F.col("y.n_shingles"), percent)
+        & ((F.col("x.before") != F.col("y.before")) | (F.col("x.before") == 0))
+        & ((100 + percent) * differences <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))),
+    ).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+    return materialize(pairs.distinct(), "near-candidates")
+
+
 def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar."""
     wanted = counted(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
@@ -182,29 +217,16 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     classes = materialize(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "near-classes")
     firsts = sketches.join(counted(classes.select(F.col("first_id").alias("doc_id"))), "doc_id", "left_semi")
 
-    lists = materialize(_inverted_lists(firsts), "near-lists")
-    led = materialize(lists.where("doc_id > leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), "near-led")
-    links = materialize(_confirm(led, firsts, docs, length, percent), "near-links")
-
-    groups = components(links).withColumnRenamed("component", "grp")
-    lists = lists.join(groups, "doc_id", "left").select("key", "before", "doc_id", F.coalesce("grp", "doc_id").alias("grp"))
-    lists = materialize(lists, "near-grouped")
-    several = lists.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("key")
-    split = lists.join(several, "key", "left_semi").join(firsts.select("doc_id", "n_shingles", *PARITIES), "doc_id")
-    split = materialize(split, "near-split")
-    # Two documents that also share the run before are compared there.
-    x, y = split.alias("x"), split.alias("y")
-    differences = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITIES), F.lit(0))
-    across = x.join(
-        y,
-        (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.grp") < F.col("y.grp"))
-        & _similar_sizes(F.col("x.n_shingles"), F.col("y.n_shingles"), percent)
-        & ((F.col("x.before") != F.col("y.before")) | (F.col("x.before") == 0))
-        & ((100 + percent) * differences <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))),
-    ).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    across = materialize(across.distinct().join(led, ["a", "b"], "left_anti"), "near-across")
-    groups = components(links.union(_confirm(across, firsts, docs, length, percent)))
+    lists = _inverted_lists(firsts).join(firsts.select("doc_id", "n_shingles", *PARITIES), "doc_id")
+    lists = materialize(lists.withColumns({"grp": F.col("doc_id"), "portion": F.lit(0).cast("bigint")}), "near-lists")
+    leaders = lists.where("doc_id = leader").withColumn("before", F.lit(0).cast("bigint"))
+    pairs = _candidates(lists, leaders, percent)
+    links = materialize(_confirm(pairs, firsts, docs, length, percent), "near-links")
+    for size in (PORTION, None):
+        split = _split_lists(lists, components(links), size)
+        found = _confirm(_candidates(split, split, percent), firsts, docs, length, percent)
+        links = materialize(links.union(found), "near-links")
+    groups = components(links)
 
     members = sketches.select("doc_id", *same).join(classes, same, "left")
     groups = groups.select(F.col("doc_id").alias("first_id"), "component")

@@ -75,6 +75,33 @@ def test_near_copies_with_edits(spark):
     assert near_dedup.drop_near_duplicates(frame, 2).count() == len(set(got.values()))
 
 
+def test_large_families_need_few_comparisons(spark, monkeypatch):
+    # Made-up copies of one text, so much edited that many pairs of them lie on either side of the limit.
+    random = np.random.default_rng(5)
+    texts = []
+    for _ in range(500):
+        copy = [f"w{i}" for i in range(200)]
+        for at in random.choice(200, random.integers(6, 16), replace=False):
+            copy[at] = f"n{random.integers(10**9)}"
+        texts.append(" ".join(copy))
+    compared, confirm = [], near_dedup._confirm
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirm", counting)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(frame, 2).collect()}
+    sets = [set(zip(w, w[1:])) for w in map(str.split, texts)]
+    linked = np.array([[100 * len(a & b) >= 80 * len(a | b) for b in sets] for a in sets])
+    group = np.arange(len(texts))
+    for _ in texts:
+        group = np.where(linked, group, len(texts)).min(axis=1)
+    assert [got[i] for i in range(len(texts))] == group.tolist()
+    assert sum(compared) < 12 * len(texts)
+
+
 def test_exact_copies(docs):
     got = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(docs).collect()}
     groups = defaultdict(list)
