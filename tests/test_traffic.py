@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import evaluate as E
 from tarmac.operators import model as M
-from tarmac.operators.connections import missed_connections
+from tarmac.operators.connections import missed_connections, sums_below
 from tarmac.operators.live import LIVE, LIVE_FEATURES, with_live_delay
 from tarmac.plans import files as PF
 from tarmac.plans import model as MD
@@ -54,6 +55,15 @@ def test_connections_at_the_limits(spark):
     assert missed_connections(flights.limit(0)).collect() == []
 
 
+def test_sums_below_equal_plain_sums():
+    random = np.random.default_rng(1)
+    values, weights = random.integers(-50, 50, 300), random.integers(0, 4, 300)
+    first, end, limits = random.integers(0, 150, 90), random.integers(150, 301, 90), random.integers(-60, 60, 90)
+    plain = [weights[a:b][values[a:b] < x].sum() for a, b, x in zip(first, end, limits)]
+    assert sums_below(values, weights, first, end, limits).tolist() == plain
+    assert sums_below(values[:0], weights[:0], first * 0, end * 0, limits).tolist() == [0] * 90
+
+
 def test_later_clocks_change_nothing(spark, sf001):
     flights = clean_input(spark, sf001)
     later = flights.withColumns({c: F.col(c) + 37 for c in ("DEP_DELAY", "ARR_DELAY")})
