@@ -99,7 +99,7 @@ def test_large_families_need_few_comparisons(spark, monkeypatch):
     for _ in texts:
         group = np.where(linked, group, len(texts)).min(axis=1)
     assert [got[i] for i in range(len(texts))] == group.tolist()
-    assert sum(compared) < 12 * len(texts)
+    assert sum(compared) < 3 * len(texts)
 
 
 def test_exact_copies(docs):
